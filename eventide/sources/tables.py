@@ -58,12 +58,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table read as a stream of files."""
+    """The same table read as a stream of files: the folder ``base`` is watched for files
+    named like the table, so new files of the table join later micro-batches."""
     prepare(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base, name))
+    return reader.parquet(base)
 
 
 def distinct_messages(df: DataFrame, *cols: str | Column, key: list[str] = MESSAGE_ID) -> DataFrame:
