@@ -34,6 +34,11 @@ def push_bodies(series: DataFrame) -> DataFrame:
     return series.groupBy("job", "grouping").agg(F.array_join(F.array_sort(F.collect_list(line)), "\n").alias("body"))
 
 
+def gauge_push_bodies(spark: SparkSession, base: str) -> DataFrame:
+    """The text body pushed per job and grouping: one line per series."""
+    return push_bodies(gauge_push_groups(spark, base))
+
+
 def queue_json_publish(spark: SparkSession, base: str) -> DataFrame:
     """Each sample's label map alone as one JSON message; a null map is the text 'null'."""
     s = read_table(spark, base, "metric_samples")
