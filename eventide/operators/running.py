@@ -5,8 +5,11 @@ window aggregate over ``partitionBy(key).orderBy(order)``. Done naively, every r
 lands in one task, and with no key at all the whole table does. Here each key whose row
 count passes ``target_rows`` is cut into time chunks along the leading order column:
 
-1. one aggregate pass counts rows per key and finds the span of the order column;
+1. a small seeded sample estimates rows per key and the span of the order column (with no
+   key, an exact global count is cheap);
 2. heavy keys get ``ceil(rows / target_rows)`` chunks of equal width, light keys one chunk;
+   chunk numbers only need to rise with the order, so rows outside the sampled span are
+   still placed correctly;
 3. each heavy chunk is summarised, and a window over those few summaries gives the value
    carried in from the chunks before it;
 4. the row-level window runs per ``(key, chunk)`` and is combined with the carry.
@@ -23,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_TARGET_ROWS = 2_000_000
+SAMPLE_HITS = 200
+SAMPLE_SEED = 17
 
 _KINDS = {"max", "min", "sum", "count", "first", "last", "last_nonnull"}
 
@@ -63,9 +68,17 @@ def assign_chunks(
     base = df.withColumn("__o", chunk_on.cast("long"))
     if not by:
         base = base.withColumn("__g", F.lit(0))
+        stats, scale = base, 1.0
+    else:
+        # Heavy keys are found from a seeded sample: a key with target_rows rows shows up
+        # about SAMPLE_HITS times. Which keys get chunked never changes the result, only
+        # how the work is spread, so an estimate is enough.
+        scale = min(1.0, SAMPLE_HITS / float(target_rows))
+        stats = base.sample(fraction=scale, seed=SAMPLE_SEED) if scale < 1.0 else base
+    estimate = F.count(F.lit(1)) / F.lit(scale)
     heavy = (
-        base.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("__o").alias("__lo"), F.max("__o").alias("__hi"))
+        stats.groupBy(*keys)
+        .agg(estimate.alias("__n"), F.min("__o").alias("__lo"), F.max("__o").alias("__hi"))
         .where(F.col("__n") > F.lit(target_rows))
         .select(
             *keys,
@@ -79,7 +92,7 @@ def assign_chunks(
             .alias("__w"),
         )
     )
-    # At most rows / target_rows keys can be heavy, so this side is small by construction.
+    # At most rows / target_rows keys can be heavy (scaled estimates), so this side is small.
     joined = base.join(F.broadcast(heavy), on=keys, how="left")
     chunk = (
         F.when(F.col("__w").isNull(), F.lit(0))

@@ -124,15 +124,20 @@ def cumulative_visitors(spark: SparkSession, base: str) -> DataFrame:
 def running_distinct_users(spark: SparkSession, base: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Exact running count of distinct users in arrival order, one value per message.
 
-    A message is a user's first when no earlier message has that user (a running count per
-    user); the global count is then a running sum of those flags.
+    Each user's first message comes from an aggregate (partial per task, so a hot user
+    costs nothing extra). The count at a message is the number of first messages up to it:
+    a running sum over the messages (weight 0) and the first messages (weight 1, placed
+    just before the message they are).
     """
     msgs = distinct_messages(clicks(spark, base), "proc_ts", "user_id")
-    order = [F.col(c) for c in ARRIVAL_ORDER]
-    seen = running(msgs, ["user_id"], order, micros("proc_ts"), [Run("_before", "count", inclusive=False)], target_rows)
-    flagged = seen.withColumn("_first", (F.col("_before") == F.lit(0)).cast("long"))
-    out = running(flagged, [], order, micros("proc_ts"), [Run("uv", "sum", F.col("_first"))], target_rows)
-    return out.select(*MESSAGE_ID, "proc_ts", F.col("uv").cast("long").alias("uv"))
+    firsts = msgs.groupBy("user_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("f")).select(
+        "f.*", F.lit(0).alias("__kind"), F.lit(1).alias("__weight")
+    )
+    rows = msgs.select(*ARRIVAL_ORDER, F.lit(1).alias("__kind"), F.lit(0).alias("__weight"))
+    both = rows.unionByName(firsts)
+    order = [F.col(c) for c in ARRIVAL_ORDER] + [F.col("__kind")]
+    out = running(both, [], order, micros("proc_ts"), [Run("uv", "sum", F.col("__weight"))], target_rows)
+    return out.where(F.col("__kind") == F.lit(1)).select(*MESSAGE_ID, "proc_ts", F.col("uv").cast("long").alias("uv"))
 
 
 # ---------------------------------------------------------------------------- windows

@@ -71,12 +71,12 @@ def distinct_messages(df: DataFrame, *cols: str | Column, key: list[str] = MESSA
     """One row per message.
 
     Replayed messages are identical in every column, so the caller's filters may run before
-    this step and only the named columns travel through the shuffle.
+    this step, only the named columns travel through the shuffle, and a plain ``distinct``
+    over them (a hash aggregate on the keys, no sort) removes the copies.
     """
     names = [c for c in key]
     extra = [c for c in cols if not (isinstance(c, str) and c in names)]
-    projected = df.select(*names, *extra) if extra else df.select(*names)
-    return projected.dropDuplicates(names)
+    return df.select(*names, *extra).distinct()
 
 
 def exactly(col: str, value: str) -> Column:

@@ -52,3 +52,20 @@ def test_unkeyed_running_max(spark):
         assert got[t] == best
         v = t * 37 % 101
         best = v if best is None else max(best, v)
+
+
+def test_sampled_heavy_keys(spark, monkeypatch):
+    """With hot keys found from a sample, results are still exact."""
+    from eventide.operators import running as mod
+
+    monkeypatch.setattr(mod, "SAMPLE_HITS", 5)
+    data = [("hot", i, (i * 11) % 17) for i in range(400)] + [("cold", i, i) for i in range(7)]
+    df = spark.createDataFrame(data, "k string, t long, v long")
+    out = running(df, ["k"], [F.col("t")], F.col("t"), [Run("s", "sum", F.col("v")), Run("p", "last", F.col("v"), inclusive=False)], target_rows=20)
+    got = {(r.k, r.t): (r.s, r.p) for r in out.collect()}
+    for key in ("hot", "cold"):
+        total, prev = 0, None
+        for k, t, v in [d for d in data if d[0] == key]:
+            total += v
+            assert got[(k, t)] == (total, prev)
+            prev = v
