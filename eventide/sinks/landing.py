@@ -150,7 +150,8 @@ class PartitionCommitter:
         root = f"{self.location}/_merged/{uuid.uuid4().hex}"
         data.repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).option("compression", "snappy").parquet(root)
         before = {(r[0], r[1]): r[2] for r in data.groupBy(*PARTITIONS).count().collect()}
-        after = {(r[0], r[1]): r[2] for r in spark.read.parquet(root).groupBy(*PARTITIONS).count().collect()}
+        merged = spark.read.schema(data.schema).option("basePath", root).parquet(root)
+        after = {(r[0], r[1]): r[2] for r in merged.groupBy(*PARTITIONS).count().collect()}
         if before != after:
             raise RuntimeError(f"merged row counts differ from the inputs in {root}")
         moved = {}
