@@ -59,7 +59,8 @@ def lateness_flags(
 
 
 def final_watermark(df: DataFrame, ts: str, delay_seconds: int) -> Column:
-    """The watermark after the last row, as a scalar subquery."""
+    """The watermark after the last row, as a scalar subquery (pass the raw source: the
+    largest time does not depend on de-duplication or order)."""
     return df.agg((F.max(ts) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("w")).scalar()
 
 

@@ -58,7 +58,7 @@ def late_clicks_side_output(spark: SparkSession, base: str) -> DataFrame:
 def on_close_counts(log: DataFrame, delay: int = DELAY) -> DataFrame:
     """Purchase messages that an on-close hourly aggregate counts, and the closed windows."""
     out = audited(log, delay=delay, lateness=0).where(F.col("ts").isNotNull())
-    closing = final_watermark(out, "ts", delay)
+    closing = final_watermark(log, "ts", delay)
     counted = out.where(exactly("behavior", "buy") & ~F.col("late"))
     return counted.where(plus_seconds("window_start", HOUR) <= closing)
 
@@ -73,8 +73,9 @@ def hourly_buys_on_close(spark: SparkSession, base: str) -> DataFrame:
 def late_allowed_panes(spark: SparkSession, base: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Hourly purchase panes with allowed lateness: an on-time pane when the watermark first
     reaches the window end, then a cumulative pane for each late but unexpired purchase."""
-    out = audited(read_table(spark, base, "behavior_log"), target_rows=target_rows).where(F.col("ts").isNotNull())
-    closing = final_watermark(out, "ts", DELAY)
+    log = read_table(spark, base, "behavior_log")
+    out = audited(log, target_rows=target_rows).where(F.col("ts").isNotNull())
+    closing = final_watermark(log, "ts", DELAY)
     buys = out.where(exactly("behavior", "buy"))
     on_time = (
         buys.where(~F.col("late") & (plus_seconds("window_start", HOUR) <= closing))
