@@ -56,8 +56,8 @@ class PartitionCommitter:
         return f"{self.location}/_commit/{name}"
 
     def _watermark(self, spark: SparkSession) -> dt.datetime | None:
-        text = fs.read_text(spark, self._state("watermark"))
-        return dt.datetime.fromisoformat(text) if text else None
+        latest = fs.latest_entry(spark, self._state("watermark"))
+        return dt.datetime.fromisoformat(latest[1]) if latest else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -87,7 +87,7 @@ class PartitionCommitter:
             latest = latest.replace(tzinfo=None) - self.delay
             if mark is None or latest > mark:
                 mark = latest
-                fs.write_text(spark, self._state("watermark"), mark.isoformat())
+                fs.add_entry(spark, self._state("watermark"), batch_id, mark.isoformat())
         if mark is not None:
             self.commit_ready(spark, mark)
 
@@ -122,7 +122,7 @@ class PartitionCommitter:
         else:
             moved = {}
         for part, where, _ in ready:
-            fs.write_text(spark, f"{moved.get(part, where)}/_SUCCESS", "")
+            fs.write_text(spark, f"{moved.get(part, where)}/_SUCCESS", "", overwrite=False)
             self._marked.add(part)
         return [part for part, _, _ in ready]
 

@@ -6,27 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import work_dir
+from eventide.sinks.batches import BatchLog
 from eventide.sources.tables import MESSAGE_ID, read_stream
 
 
-def overwrite_result(location: str):
-    """A batch writer that replaces the result table with the complete aggregate; writing
-    the same batch twice gives the same table."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{location}/batch={batch_id:010d}")
-
-    return write
-
-
 def behavior_counts_streamed(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages per behavior value, counted by a stream over the click table.
 
     Replayed messages carry the same arrival time, so de-duplication within a one-hour
-    watermark on arrival time keeps bounded state. Each micro-batch writes the complete
-    counts to a folder named after its batch id; the last batch's folder is the result.
+    watermark on arrival time keeps bounded state. Each micro-batch logs the complete
+    counts; the latest logged batch is the result.
     """
     root = work_dir(spark, "behavior_counts")
+    log = BatchLog(f"{root}/result")
     counts = (
         read_stream(spark, base, "behavior_log", max_files_per_trigger)
         .withWatermark("proc_ts", "1 hour")
@@ -35,9 +27,8 @@ def behavior_counts_streamed(spark: SparkSession, base: str, max_files_per_trigg
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     query = (
-        counts.writeStream.outputMode("complete").foreachBatch(overwrite_result(f"{root}/result"))
+        counts.writeStream.outputMode("complete").foreachBatch(log)
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    last = max(p["batchId"] for p in query.recentProgress) if query.recentProgress else 0
-    return spark.read.parquet(f"{root}/result/batch={last:010d}")
+    return log.latest(spark, "behavior string, cnt long")

@@ -46,3 +46,22 @@ def test_async_lookup_timeout_and_miss(spark):
                        fallback=-(2**63), open_client=lambda: 1).collect()
     got = {r.k: r.value for r in out}
     assert got == {1: 11, 2: None, 3: -(2**63), 4: None, 5: 51, 6: None, 7: 71, 8: None}
+
+
+def test_visitors_stream_with_late_rows_equals_table(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from eventide.plans.clickstream import cumulative_visitors
+    from eventide.streaming.visitors import cumulative_visitors_streamed
+
+    source = tempfile.mkdtemp(prefix="visits-")
+    table = pq.read_table(os.path.join(sf001, "behavior_log.parquet"))
+    # later files first: many users are first seen at a later label, then moved earlier
+    step = (table.num_rows + 3) // 4
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), os.path.join(source, f"behavior_log-{3 - i:02d}.parquet"))
+    got = sorted(tuple(r) for r in cumulative_visitors_streamed(spark, source, max_files_per_trigger=1).collect())
+    want = sorted(tuple(r) for r in cumulative_visitors(spark, sf001).collect())
+    assert got == want
