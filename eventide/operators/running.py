@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 DEFAULT_TARGET_ROWS = 2_000_000
 SAMPLE_HITS = 200
 SAMPLE_SEED = 17
+LIGHT = -2
 
 _KINDS = {"max", "min", "sum", "count", "first", "last", "last_nonnull"}
 
@@ -94,10 +95,13 @@ def assign_chunks(
     )
     # At most rows / target_rows keys can be heavy (scaled estimates), so this side is small.
     joined = base.join(F.broadcast(heavy), on=keys, how="left")
+    # Light keys form one chunk, LIGHT; a heavy key's rows without an order value come
+    # first (-1), then chunks 0 .. k-1 (rows outside the sampled span join the end chunks).
+    spot = F.floor((F.col("__o") - F.col("__lo")) / F.col("__w"))
     chunk = (
-        F.when(F.col("__w").isNull(), F.lit(0))
+        F.when(F.col("__w").isNull(), F.lit(LIGHT))
         .when(F.col("__o").isNull(), F.lit(-1))
-        .otherwise(F.floor((F.col("__o") - F.col("__lo")) / F.col("__w")))
+        .otherwise(F.least(F.greatest(spot, F.lit(0)), F.col("__k") - F.lit(1)))
         .cast("long")
     )
     out = joined.withColumn("__chunk", chunk).withColumn("__ctx", F.lit(False))
@@ -158,21 +162,10 @@ def _local(run: Run, frame) -> Column:
     return F.last(e, ignorenulls=True).over(frame)
 
 
-def running(
-    df: DataFrame,
-    by: list[str],
-    order: list[Column],
-    chunk_on: Column,
-    aggs: list[Run],
-    target_rows: int = DEFAULT_TARGET_ROWS,
-) -> DataFrame:
-    """Add one column per ``Run``: its running value over the key's rows in ``order``.
-
-    ``order`` columns are ascending (nulls first); ``chunk_on`` is numeric and rises with the
-    first of them. Ties in ``order`` are broken arbitrarily.
-    """
-    chunked, keys = assign_chunks(df, by, chunk_on, target_rows)
+def _stage(chunked: DataFrame, keys: list[str], order: list[Column], aggs: list[Run], tag: int) -> DataFrame:
+    """One pass of running aggregates over already chunked rows."""
     order_struct = F.struct(*order)
+    c, ccn = f"__c{tag}_", f"__ccn{tag}"
 
     # Summaries of heavy keys' chunks and the value each chunk inherits from earlier ones.
     summary_cols = [_summary(r, order_struct).alias(f"__s{i}") for i, r in enumerate(aggs)]
@@ -185,8 +178,8 @@ def running(
     carry = summaries.select(
         *keys,
         "__chunk",
-        F.coalesce(F.sum("__scn").over(before), F.lit(0)).alias("__ccn"),
-        *[_carry(r, f"__s{i}", before).alias(f"__c{i}") for i, r in enumerate(aggs)],
+        F.coalesce(F.sum("__scn").over(before), F.lit(0)).alias(ccn),
+        *[_carry(r, f"__s{i}", before).alias(f"{c}{i}") for i, r in enumerate(aggs)],
     )
     # Bounded by the number of heavy chunks (see module notes).
     with_carry = chunked.join(F.broadcast(carry), on=[*keys, "__chunk"], how="left")
@@ -199,8 +192,8 @@ def running(
     for i, r in enumerate(aggs):
         frame = incl if r.inclusive else excl
         local = _local(r, frame)
-        carried = F.col(f"__c{i}")
-        has_carry = F.coalesce(F.col("__ccn"), F.lit(0)) > F.lit(0)
+        carried = F.col(f"{c}{i}")
+        has_carry = F.coalesce(F.col(ccn), F.lit(0)) > F.lit(0)
         if r.kind == "max":
             value = F.greatest(carried, local)
         elif r.kind == "min":
@@ -216,7 +209,25 @@ def running(
         else:
             value = F.coalesce(local, carried)
         result = result.withColumn(r.name, value)
-    drop = ["__o", "__n", "__k", "__lo", "__w", "__chunk", "__ctx", "__ccn", *[f"__c{i}" for i in range(len(aggs))]]
+    return result.drop(ccn, *[f"{c}{i}" for i in range(len(aggs))])
+
+
+def running(
+    df: DataFrame,
+    by: list[str],
+    order: list[Column],
+    chunk_on: Column,
+    aggs: list[Run],
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """Add one column per ``Run``: its running value over the key's rows in ``order``.
+
+    ``order`` columns are ascending (nulls first); ``chunk_on`` is numeric and rises with the
+    first of them. Ties in ``order`` are broken arbitrarily.
+    """
+    chunked, keys = assign_chunks(df, by, chunk_on, target_rows)
+    result = _stage(chunked, keys, order, aggs, 0)
+    drop = ["__o", "__n", "__k", "__lo", "__w", "__chunk", "__ctx"]
     if not by:
         drop.append("__g")
     return result.drop(*drop)

@@ -69,3 +69,17 @@ def test_sampled_heavy_keys(spark, monkeypatch):
             total += v
             assert got[(k, t)] == (total, prev)
             prev = v
+
+
+
+def test_rows_outside_the_sampled_span(spark, monkeypatch):
+    """Rows before or after the sampled span of a hot key, and rows with no order value,
+    still come out in order."""
+    from eventide.operators import running as mod
+
+    monkeypatch.setattr(mod, "SAMPLE_HITS", 3)
+    data = [("hot", t) for t in range(0, 600)] + [("hot", None), ("hot", None)]
+    df = spark.createDataFrame(data, "k string, t long")
+    out = running(df, ["k"], [F.col("t")], F.col("t"), [Run("n", "count")], target_rows=40)
+    got = sorted((r.t if r.t is not None else -1, r.n) for r in out.collect())
+    assert [n for _, n in got] == list(range(1, 603))
