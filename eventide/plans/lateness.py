@@ -28,10 +28,10 @@ def audited(log: DataFrame, delay: int = DELAY, lateness: int = LATENESS, window
     return lateness_flags(marked, "ts", "watermark", window, lateness)
 
 
-def watermark_audit(spark: SparkSession, base: str) -> DataFrame:
+def watermark_audit(spark: SparkSession, base: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per message: the bounded-delay watermark at its arrival, and whether it is late or
     expired for hourly windows (delay 5 s, lateness 10 minutes)."""
-    out = audited(read_table(spark, base, "behavior_log"))
+    out = audited(read_table(spark, base, "behavior_log"), target_rows=target_rows)
     return out.select(*MESSAGE_ID, "ts", "watermark", "late", "expired")
 
 
