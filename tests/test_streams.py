@@ -94,3 +94,25 @@ def test_archive_is_exactly_once_across_restarts(spark, sf001):
         for r in rows if r["topic"] == "device_logs" and r["msg_value"] is not None
     )
     assert got == want
+
+
+def test_side_output_partitions_the_purchases(spark, sf001):
+    from eventide.streaming.late import SideOutput, start_side_output
+
+    source = tempfile.mkdtemp(prefix="late-")
+    table = pq.read_table(os.path.join(sf001, "behavior_log.parquet"))
+    step = (table.num_rows + 3) // 4
+    for i in range(4):
+        # newest slice first, so later batches carry rows behind the watermark
+        pq.write_table(table.slice(i * step, step), os.path.join(source, f"behavior_log-{3 - i:02d}.parquet"))
+    root = tempfile.mkdtemp(prefix="side-")
+    job = SideOutput(f"{root}/out")
+    for _ in range(2):
+        start_side_output(read_stream(spark, source, "behavior_log", 1), job, f"{root}/cp").awaitTermination()
+    late = job.late_rows(spark)
+    assert late.count() > 0
+    late_buys = late.where(F.col("behavior") == "buy").count()
+    counted = sum(r.buy_cnt for r in job.hourly_counts(spark).collect())
+    rows = {(r["kafka_partition"], r["kafka_offset"]): r for r in table.to_pylist()}
+    buys = sum(1 for r in rows.values() if r["behavior"] == "buy" and r["ts"] is not None)
+    assert late_buys + counted == buys
