@@ -26,6 +26,18 @@ def define_clicks(spark: SparkSession, base: str, view: str) -> DataFrame:
     return df
 
 
+def define_click_stream(spark: SparkSession, base: str, view: str, time_column: str = "ts", delay: str = "5 seconds") -> DataFrame:
+    """The click source as a streaming view with its computed columns and a watermark on
+    ``time_column``, which must be a timestamp (a text column is rejected)."""
+    stream = read_stream(spark, base, "behavior_log")
+    kind = dict(stream.dtypes).get(time_column)
+    if kind != "timestamp":
+        raise ValueError(f"watermark column {time_column!r} must be a timestamp, not {kind}")
+    df = stream.withColumns({name: F.expr(expr) for name, expr in CLICK_COMPUTED.items()}).withWatermark(time_column, delay)
+    df.createOrReplaceTempView(view)
+    return df
+
+
 def multi_insert(spark: SparkSession, source: DataFrame, view: str, statements: list[str]) -> DataFrame:
     """Run several ``INSERT INTO ... SELECT ... FROM <view>`` statements as one job over a
     source read once: the source is checkpointed to the shared checkpoint folder and the

@@ -63,13 +63,15 @@ def compact_committed_partitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def start_text_archive(lines: DataFrame, location: str, checkpoint: str, available_now: bool = True,
-                       interval: str = "60 seconds") -> StreamingQuery:
+                       interval: str = "60 seconds", max_records_per_file: int | None = None) -> StreamingQuery:
     """Archive ``(bucket, line)`` rows as text files in one folder per bucket. The file
     sink's commit log makes restarts exactly-once; files roll with every micro-batch, at
-    least every ``interval`` on a live stream."""
+    least every ``interval`` on a live stream, and after ``max_records_per_file`` lines."""
     writer = (
         lines.writeStream.format("text").partitionBy("bucket").option("path", location).option("checkpointLocation", checkpoint)
     )
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

@@ -92,3 +92,12 @@ def test_push_bodies_hold_every_series(spark, sf001):
     for s in series:
         line = s.metric + (f"{{{s.labels}}}" if s.labels else "") + " "
         assert any(b.startswith(line) for b in bodies[(s.job, s.grouping)])
+
+
+def test_stream_definition_needs_a_timestamp(spark, sf001):
+    import pytest
+
+    df = catalog.define_click_stream(spark, sf001, "click_stream_view")
+    assert df.isStreaming and set(catalog.CLICK_COMPUTED) <= set(df.columns)
+    with pytest.raises(ValueError):
+        catalog.define_click_stream(spark, sf001, "bad_view", time_column="behavior")

@@ -116,3 +116,11 @@ def test_side_output_partitions_the_purchases(spark, sf001):
     rows = {(r["kafka_partition"], r["kafka_offset"]): r for r in table.to_pylist()}
     buys = sum(1 for r in rows.values() if r["behavior"] == "buy" and r["ts"] is not None)
     assert late_buys + counted == buys
+
+
+def test_archive_rolls_files_by_row_count(spark, sf001):
+    root = tempfile.mkdtemp(prefix="roll-")
+    stream = archive_lines(read_stream(spark, sf001, "topic_messages"), "device_logs")
+    start_text_archive(stream, f"{root}/files", f"{root}/cp", max_records_per_file=2).awaitTermination()
+    counts = spark.read.text(f"{root}/files").groupBy(F.input_file_name()).count().collect()
+    assert counts and max(r["count"] for r in counts) <= 2
