@@ -29,6 +29,7 @@ DEFAULT_TARGET_ROWS = 2_000_000
 SAMPLE_HITS = 200
 SAMPLE_SEED = 17
 LIGHT = -2
+MIN_CHUNK_ROWS = 50_000
 
 _KINDS = {"max", "min", "sum", "count", "first", "last", "last_nonnull"}
 
@@ -77,18 +78,23 @@ def assign_chunks(
         scale = min(1.0, SAMPLE_HITS / float(target_rows))
         stats = base.sample(fraction=scale, seed=SAMPLE_SEED) if scale < 1.0 else base
     estimate = F.count(F.lit(1)) / F.lit(scale)
+    chunks = F.ceil(F.col("__n") / F.lit(target_rows))
+    threshold = target_rows
+    if not by:
+        # With no key the row count is exact: spread even a modest table over the shuffle
+        # partitions rather than sorting it in one task.
+        parallel = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        chunks = F.greatest(chunks, F.least(F.lit(parallel), F.ceil(F.col("__n") / F.lit(MIN_CHUNK_ROWS))))
+        threshold = min(target_rows, MIN_CHUNK_ROWS)
     heavy = (
         stats.groupBy(*keys)
         .agg(estimate.alias("__n"), F.min("__o").alias("__lo"), F.max("__o").alias("__hi"))
-        .where(F.col("__n") > F.lit(target_rows))
+        .where(F.col("__n") > F.lit(threshold))
         .select(
             *keys,
-            F.ceil(F.col("__n") / F.lit(target_rows)).cast("long").alias("__k"),
+            chunks.cast("long").alias("__k"),
             F.col("__lo"),
-            F.greatest(
-                F.ceil((F.col("__hi") - F.col("__lo") + F.lit(1)) / F.ceil(F.col("__n") / F.lit(target_rows))),
-                F.lit(max(halo, 1)),
-            )
+            F.greatest(F.ceil((F.col("__hi") - F.col("__lo") + F.lit(1)) / chunks), F.lit(max(halo, 1)))
             .cast("long")
             .alias("__w"),
         )
