@@ -65,3 +65,27 @@ def test_visitors_stream_with_late_rows_equals_table(spark, sf001):
     got = sorted(tuple(r) for r in cumulative_visitors_streamed(spark, source, max_files_per_trigger=1).collect())
     want = sorted(tuple(r) for r in cumulative_visitors(spark, sf001).collect())
     assert got == want
+
+
+def test_streamed_word_counts_continue_across_batches(spark, sf001):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from eventide.plans.logs import word_count_running
+    from eventide.streaming.words import word_count_running_streamed
+
+    source = tempfile.mkdtemp(prefix="logs-")
+    table = pq.read_table(os.path.join(sf001, "server_logs.parquet"))
+    secs = pc.if_else(pc.greater(table["log_timestamp"], 100_000_000_000), pc.divide(table["log_timestamp"], 1000), table["log_timestamp"])
+    order = pc.sort_indices(pa.table({"t": secs}), sort_keys=[("t", "ascending")], null_placement="at_end")
+    ordered = table.take(order)
+    step = (ordered.num_rows + 2) // 3
+    for i in range(3):
+        pq.write_table(ordered.slice(i * step, step), os.path.join(source, f"server_logs-{i:02d}.parquet"))
+    got = sorted(tuple(r) for r in word_count_running_streamed(spark, source, max_files_per_trigger=1).collect())
+    want = sorted(tuple(r) for r in word_count_running(spark, sf001).collect())
+    # ties in log time at a file boundary may be numbered either way; the rows do not change
+    assert got == want
