@@ -4,35 +4,21 @@ order (time, line, position), continuing from the count stored for it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.plans.logs import words
 from eventide.session import work_dir
 from eventide.sinks.batches import BatchLog
 from eventide.sources.tables import read_stream
+from eventide.streaming.running import keyed_running
 
 OUTPUT = "word string, log_ts long, running_cnt long"
 
 
-def _count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (word,) = key
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.assign(_late=rows["log_ts"].isna()).sort_values(["_late", "log_ts", "line_key", "pos"], kind="stable")
-    seen = state.get[0] if state.exists else 0
-    running = seen + pd.RangeIndex(1, len(rows) + 1).to_numpy()
-    state.update((int(running[-1]),))
-    yield pd.DataFrame({"word": word, "log_ts": rows["log_ts"].astype("Int64"), "running_cnt": running})
-
-
 def running_word_counts(lines: DataFrame) -> DataFrame:
     """Per occurrence, the word's count so far, on a stream of log lines."""
-    return words(lines).groupBy("word").applyInPandasWithState(
-        _count, OUTPUT, "count long", "append", GroupStateTimeout.NoTimeout
-    )
+    counted = keyed_running(words(lines), ["word"], ["log_ts", "line_key", "pos"], None, "count", "running_cnt", ["log_ts"])
+    return counted.select("word", "log_ts", "running_cnt")
 
 
 def word_count_running_streamed(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:

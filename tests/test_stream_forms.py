@@ -84,8 +84,37 @@ def test_streamed_word_counts_continue_across_batches(spark, sf001):
     ordered = table.take(order)
     step = (ordered.num_rows + 2) // 3
     for i in range(3):
-        pq.write_table(ordered.slice(i * step, step), os.path.join(source, f"server_logs-{i:02d}.parquet"))
+        path = os.path.join(source, f"server_logs-{i:02d}.parquet")
+        pq.write_table(ordered.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     got = sorted(tuple(r) for r in word_count_running_streamed(spark, source, max_files_per_trigger=1).collect())
     want = sorted(tuple(r) for r in word_count_running(spark, sf001).collect())
     # ties in log time at a file boundary may be numbered either way; the rows do not change
     assert got == want
+
+
+def test_streamed_rolling_max_equals_table(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from eventide.plans.orders import rolling_max_order_price
+    from eventide.streaming.running import keyed_running
+
+    source = tempfile.mkdtemp(prefix="orders-")
+    table = pq.read_table(os.path.join(sf001, "order_events.parquet")).sort_by([("order_time", "ascending")])
+    step = (table.num_rows + 2) // 3
+    for i in range(3):
+        path = os.path.join(source, f"order_events-{i:02d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    from pyspark.sql import functions as F
+
+    stream = read_stream(spark, source, "order_events", 1).where(F.col("order_time").isNotNull())
+    out = keyed_running(stream, ["user_id"], ["order_time", "order_uid"], "price", "max", "running_max", ["order_uid"])
+    root = tempfile.mkdtemp(prefix="rmax-")
+    out.writeStream.format("parquet").option("path", f"{root}/o").option("checkpointLocation", f"{root}/c").trigger(
+        availableNow=True).start().awaitTermination()
+    got = {r.order_uid: r.running_max for r in spark.read.parquet(f"{root}/o").collect()}
+    want = {r.order_uid: float(r.running_max) for r in rolling_max_order_price(spark, sf001).collect()}
+    assert got == want
