@@ -35,10 +35,21 @@ def view_buy_window_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def view_buy_window_outer_join(spark: SparkSession, base: str) -> DataFrame:
-    """Full outer window join of views and purchases, keeping unmatched rows of both."""
+    """Full outer window join of views and purchases, keeping unmatched rows of both.
+
+    Written as the inner pairs plus each side's unmatched rows (anti joins): adaptive
+    execution can split a hot user's partition in inner and anti joins, not in a full
+    outer join.
+    """
     log = read_table(spark, base, "behavior_log")
     views, buys = _side(log, "pv", "view"), _side(log, "buy", "buy")
-    return views.join(buys, ["user_id", "window_start"], "full_outer").select(*PAIR_COLUMNS)
+    keys = ["user_id", "window_start"]
+    pairs = views.join(buys, keys, "inner").select(*PAIR_COLUMNS)
+    lonely_views = views.join(buys.select(*keys).distinct(), keys, "left_anti")
+    lonely_buys = buys.join(views.select(*keys).distinct(), keys, "left_anti")
+    return pairs.unionByName(lonely_views, allowMissingColumns=True).unionByName(
+        lonely_buys, allowMissingColumns=True
+    ).select(*PAIR_COLUMNS)
 
 
 def view_buy_cogroup(spark: SparkSession, base: str) -> DataFrame:
