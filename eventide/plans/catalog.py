@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.plans.clickstream import CATEGORY_NAMES, OTHER_CATEGORY
-from eventide.session import work_dir
+from eventide.session import checkpoint_root, work_dir
 from eventide.sources.tables import read_stream, read_table
 
 # Computed columns of the click table definition: name -> SQL expression over its columns.
@@ -43,6 +43,7 @@ def multi_insert(spark: SparkSession, source: DataFrame, view: str, statements:
     source read once: the source is checkpointed to the shared checkpoint folder and the
     view points at that copy, so every insert reads the same rows. Not atomic across
     targets. Returns one row per statement with its target's row count afterwards."""
+    checkpoint_root(spark)
     once = source.checkpoint(eager=True)
     once.createOrReplaceTempView(view)
     done = []
