@@ -7,11 +7,14 @@ with the same input. Sinks are written so that a replay adds nothing twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.plans.topics import DECODED_COLUMNS, JSON_TOPIC, decode_json_messages
+from eventide.sinks import fs
 from eventide.sinks.landing import PartitionCommitter, create_table
 from eventide.session import work_dir
 from eventide.sources.tables import read_stream
@@ -62,16 +65,41 @@ def compact_committed_partitions(spark: SparkSession, base: str) -> DataFrame:
     return _landed(spark, base, merge=True)
 
 
+class BucketedText:
+    """``foreachBatch`` step writing ``(bucket, line)`` rows as text files in one folder per
+    bucket, named exactly by the bucket. Each batch is staged, then its files move to names
+    made of the batch id; a replayed batch finds them in place and adds nothing. Lines are
+    sorted inside a batch, so a file split by ``max_records_per_file`` is the same on replay.
+    """
+
+    def __init__(self, location: str, max_records_per_file: int | None = None):
+        self.location = location.rstrip("/")
+        self.max_records = max_records_per_file
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stage = f"{self.location}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        writer = (
+            batch.repartition("bucket").sortWithinPartitions("bucket", "kafka_partition", "kafka_offset")
+            .select("bucket", "value").write.partitionBy("bucket")
+        )
+        if self.max_records:
+            writer = writer.option("maxRecordsPerFile", str(self.max_records))
+        writer.text(stage)
+        for folder in fs.list_dirs(spark, stage):
+            bucket = folder.rsplit("bucket=", 1)[1]
+            for i, (path, _) in enumerate(fs.list_files(spark, folder)):
+                fs.rename(spark, path, f"{self.location}/{bucket}/part-{batch_id:010d}-{i:05d}.txt")
+
+
 def start_text_archive(lines: DataFrame, location: str, checkpoint: str, available_now: bool = True,
                        interval: str = "60 seconds", max_records_per_file: int | None = None) -> StreamingQuery:
-    """Archive ``(bucket, line)`` rows as text files in one folder per bucket. The file
-    sink's commit log makes restarts exactly-once; files roll with every micro-batch, at
-    least every ``interval`` on a live stream, and after ``max_records_per_file`` lines."""
-    writer = (
-        lines.writeStream.format("text").partitionBy("bucket").option("path", location).option("checkpointLocation", checkpoint)
+    """Archive a stream of ``(bucket, value, kafka_partition, kafka_offset)`` rows as text
+    files in hourly bucket folders. Files roll with every micro-batch (at least every
+    ``interval`` on a live stream) and after ``max_records_per_file`` lines."""
+    writer = lines.writeStream.foreachBatch(BucketedText(location, max_records_per_file)).option(
+        "checkpointLocation", checkpoint
     )
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -79,7 +107,17 @@ def start_text_archive(lines: DataFrame, location: str, checkpoint: str, availab
 def archive_lines(stream: DataFrame, topic: str) -> DataFrame:
     """Raw messages of ``topic`` as text lines with their hourly bucket of broker time."""
     msgs = stream.where((F.col("topic") == F.lit(topic)) & F.col("msg_value").isNotNull())
-    return msgs.select(F.date_format("kafka_ts", "yyyy-MM-dd--HH").alias("bucket"), F.col("msg_value").cast("string").alias("value"))
+    return msgs.select(
+        F.date_format("kafka_ts", "yyyy-MM-dd--HH").alias("bucket"), F.col("msg_value").cast("string").alias("value"),
+        "kafka_partition", "kafka_offset",
+    )
+
+
+def read_archive(spark: SparkSession, location: str) -> DataFrame:
+    """Archived lines with the bucket folder they are in."""
+    files = spark.read.text(f"{location.rstrip('/')}/[0-9]*/part-*.txt")
+    bucket = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/part-[^/]+$", 1)
+    return files.select(bucket.alias("bucket"), F.col("value").alias("line"))
 
 
 def archive_topic_files(spark: SparkSession, base: str, topic: str = "device_logs") -> DataFrame:
@@ -88,4 +126,4 @@ def archive_topic_files(spark: SparkSession, base: str, topic: str = "device_log
     root = work_dir(spark, "archive")
     query = start_text_archive(archive_lines(read_stream(spark, base, "topic_messages"), topic), f"{root}/files", f"{root}/checkpoint")
     query.awaitTermination()
-    return spark.read.text(f"{root}/files").select(F.col("bucket").cast("string").alias("bucket"), F.col("value").alias("line"))
+    return read_archive(spark, f"{root}/files")

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from eventide.plans.topics import decode_behavior_json
 from eventide.sinks import fs
 from eventide.sources.tables import read_stream
-from eventide.streaming.ingest import LANDED_COLUMNS, archive_lines, start_hourly_landing, start_text_archive, valid_clicks
+from eventide.streaming.ingest import (
+    LANDED_COLUMNS,
+    archive_lines,
+    read_archive,
+    start_hourly_landing,
+    start_text_archive,
+    valid_clicks,
+)
 
 
 def _split_topic(src_base, pieces):
@@ -87,7 +94,7 @@ def test_archive_is_exactly_once_across_restarts(spark, sf001):
     for _ in range(2):
         stream = archive_lines(read_stream(spark, source, "topic_messages", 1), "device_logs")
         start_text_archive(stream, f"{root}/files", f"{root}/checkpoint").awaitTermination()
-    got = sorted((r.bucket, r.value) for r in spark.read.text(f"{root}/files").collect())
+    got = sorted((r.bucket, r.line) for r in read_archive(spark, f"{root}/files").collect())
     rows = pq.read_table(os.path.join(sf001, "topic_messages.parquet")).to_pylist()
     want = sorted(
         (r["kafka_ts"].strftime("%Y-%m-%d--%H"), r["msg_value"].decode("utf-8"))
@@ -122,5 +129,5 @@ def test_archive_rolls_files_by_row_count(spark, sf001):
     root = tempfile.mkdtemp(prefix="roll-")
     stream = archive_lines(read_stream(spark, sf001, "topic_messages"), "device_logs")
     start_text_archive(stream, f"{root}/files", f"{root}/cp", max_records_per_file=2).awaitTermination()
-    counts = spark.read.text(f"{root}/files").groupBy(F.input_file_name()).count().collect()
+    counts = spark.read.text(f"{root}/files/[0-9]*/part-*.txt").groupBy(F.col("_metadata.file_path")).count().collect()
     assert counts and max(r["count"] for r in counts) <= 2
