@@ -29,6 +29,7 @@ def _job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="python -m eventide", description="Run one eventide job.")
     parser.add_argument("job", help="module.function, for example clickstream.buys_per_hour")
     parser.add_argument("base", help="folder holding the tables as <name>.parquet")

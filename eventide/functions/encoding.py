@@ -14,4 +14,5 @@ def long_bytes(value: str | Column) -> Column:
 
 
 def utf8_bytes(value: str | Column) -> Column:
+    """UTF-8 bytes of a string (null stays null)."""
     return F.encode(col_(value), "UTF-8")

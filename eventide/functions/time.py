@@ -12,6 +12,7 @@ _LOCAL_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -29,10 +30,12 @@ def window_start(ts: str | Column, seconds: int, offset_seconds: int = 0) -> Col
 
 
 def window_end(ts: str | Column, seconds: int, offset_seconds: int = 0) -> Column:
+    """End (exclusive) of the epoch-aligned tumbling window of ``seconds`` holding ``ts``."""
     return window_start(ts, seconds, offset_seconds) + F.make_dt_interval(secs=F.lit(seconds))
 
 
 def plus_seconds(ts: str | Column, seconds: int | Column) -> Column:
+    """``ts`` moved by a number of seconds (a literal or a column)."""
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
     return col_(ts) + F.make_dt_interval(secs=s)
 

@@ -29,10 +29,12 @@ OTHER_CATEGORY = "其他"  # other
 
 
 def clicks(spark: SparkSession, base: str) -> DataFrame:
+    """The click log as delivered (replayed copies included)."""
     return read_table(spark, base, "behavior_log")
 
 
 def category_name(parent: str | Column) -> Column:
+    """Top-level category name of a parent category id; anything else is 'other'."""
     p = F.col(parent) if isinstance(parent, str) else parent
     expr = None
     for key, name in CATEGORY_NAMES.items():

@@ -14,6 +14,7 @@ AS_OF = "2025-11-17 00:00:00"
 
 
 def writes(spark: SparkSession, base: str) -> DataFrame:
+    """The ordered log of key-value store writes."""
     return read_table(spark, base, "kv_writes")
 
 

@@ -18,6 +18,7 @@ ORDER_COLS = ["order_time", "order_uid"]
 
 
 def timed_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that carry an order time."""
     return read_table(spark, base, "order_events").where(F.col("order_time").isNotNull())
 
 
@@ -99,6 +100,7 @@ def product_hourly_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchase_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct purchase messages with an event time."""
     log = read_table(spark, base, "behavior_log")
     return distinct_messages(
         log.where(exactly("behavior", "buy") & F.col("ts").isNotNull()), "user_id", "item_id", "ts", "category_id"

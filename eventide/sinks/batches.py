@@ -12,6 +12,8 @@ from eventide.sinks import fs
 
 
 class BatchLog:
+    """Create-only log of micro-batch outputs under ``root``."""
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
@@ -24,9 +26,11 @@ class BatchLog:
         fs.add_entry(spark, f"{self.root}/_batches", batch_id, target)
 
     def all(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Every logged batch's rows."""
         paths = [text for _, text in fs.entries(spark, f"{self.root}/_batches")]
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
     def latest(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of the highest logged batch."""
         top = fs.latest_entry(spark, f"{self.root}/_batches")
         return spark.read.schema(schema).parquet(top[1]) if top else spark.createDataFrame([], schema)

@@ -41,10 +41,12 @@ ARRIVAL_ORDER = ["proc_ts", "kafka_partition", "kafka_offset"]
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` in folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def schema_of(name: str) -> T.StructType:
+    """Declared schema of a table."""
     return T._parse_datatype_string(SCHEMAS[name])
 
 

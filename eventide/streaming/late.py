@@ -54,9 +54,11 @@ class SideOutput:
             rows.unpersist()
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
+        """Rows sent to the side table."""
         return self.side.all(spark, SIDE_SCHEMA)
 
     def hourly_counts(self, spark: SparkSession) -> DataFrame:
+        """Hourly purchase counts over all batches."""
         return self.counts.all(spark, COUNT_SCHEMA).groupBy("window_start").agg(F.sum("buy_cnt").alias("buy_cnt"))
 
 
