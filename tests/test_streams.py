@@ -131,3 +131,36 @@ def test_archive_rolls_files_by_row_count(spark, sf001):
     start_text_archive(stream, f"{root}/files", f"{root}/cp", max_records_per_file=2).awaitTermination()
     counts = spark.read.text(f"{root}/files/[0-9]*/part-*.txt").groupBy(F.col("_metadata.file_path")).count().collect()
     assert counts and max(r["count"] for r in counts) <= 2
+
+
+def _click_file(folder, name, rows, mtime):
+    """A topic file of JSON click messages (made up for the test)."""
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    recs = []
+    for part, off, user, ts in rows:
+        body = json.dumps({"user_id": str(user), "item_id": "7", "behavior": "pv", "ts": ts}).encode()
+        recs.append({"topic": "user_behavior", "kafka_partition": part, "kafka_offset": off, "msg_key": str(user).encode(),
+                     "msg_value": body, "kafka_ts": dt.datetime(2025, 11, 3, tzinfo=dt.timezone.utc)})
+    schema = pa.schema([("topic", pa.string()), ("kafka_partition", pa.int32()), ("kafka_offset", pa.int64()),
+                        ("msg_key", pa.binary()), ("msg_value", pa.binary()), ("kafka_ts", pa.timestamp("us", tz="UTC"))])
+    path = os.path.join(folder, name)
+    pq.write_table(pa.Table.from_pylist(recs, schema=schema), path)
+    os.utime(path, (mtime, mtime))
+
+
+def test_late_rows_for_a_merged_partition_are_merged_again(spark):
+    source = tempfile.mkdtemp(prefix="late-topic-")
+    _click_file(source, "topic_messages-0.parquet", [(0, 1, 1, "2025-11-03T01:10:00Z"), (0, 2, 2, "2025-11-03T01:20:00Z")], 1_700_000_000)
+    _click_file(source, "topic_messages-1.parquet", [(0, 3, 3, "2025-11-03T01:30:00Z"), (0, 4, 4, "2025-11-03T05:00:00Z")], 1_700_000_060)
+    _click_file(source, "topic_messages-2.parquet", [(0, 5, 5, "2025-11-03T01:40:00Z")], 1_700_000_120)
+    root = tempfile.mkdtemp(prefix="late-land-")
+    _land(spark, source, "landed_late", root, True, 1)
+    rows = spark.table("landed_late").where("hour = '01'").collect()
+    assert sorted(r.kafka_offset for r in rows) == [1, 2, 3, 5]
+    loc = spark.sql("DESCRIBE FORMATTED landed_late PARTITION (day='2025-11-03', hour='01')").where(
+        "col_name = 'Location'").first()[1]
+    assert len(fs.list_files(spark, loc)) == 1 and fs.exists(spark, f"{loc}/_SUCCESS")
