@@ -46,8 +46,6 @@ def norm(v):
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if v and all(isinstance(x, tuple) and len(x) == 2 for x in v) and not isinstance(v, tuple):
-            pass
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
