@@ -18,10 +18,12 @@ TARGET_BYTES = 128 * 1024 * 1024
 
 
 def partition_sizes(spark: SparkSession, table: str, partitions: list[str]) -> DataFrame:
-    """Bytes and file count per partition, from the files' metadata."""
+    """Bytes, file count and row count per partition, from the files' metadata."""
     files = spark.table(table).select(*partitions, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-    per_file = files.groupBy(*partitions, "f").agg(F.max("s").alias("s"))
-    return per_file.groupBy(*partitions).agg(F.sum("s").alias("bytes"), F.count(F.lit(1)).alias("files"))
+    per_file = files.groupBy(*partitions, "f").agg(F.max("s").alias("s"), F.count(F.lit(1)).alias("r"))
+    return per_file.groupBy(*partitions).agg(
+        F.sum("s").alias("bytes"), F.count(F.lit(1)).alias("files"), F.sum("r").alias("rows")
+    )
 
 
 def plan_files(sizes: DataFrame, partitions: list[str], target_bytes: int) -> DataFrame:
@@ -53,7 +55,7 @@ def compact_table(
         "compression", "snappy"
     ).parquet(target)
 
-    before = {tuple(r[:-1]): r[-1] for r in data.groupBy(*partitions).count().collect()}
+    before = {tuple(r[c] for c in partitions): r["rows"] for r in plan}
     fresh = spark.read.schema(data.schema).option("basePath", target).parquet(target)
     after = {tuple(r[:-1]): r[-1] for r in fresh.groupBy(*partitions).count().collect()}
     if before != after:
