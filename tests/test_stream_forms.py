@@ -118,3 +118,22 @@ def test_streamed_rolling_max_equals_table(spark, sf001):
     got = {r.order_uid: r.running_max for r in spark.read.parquet(f"{root}/o").collect()}
     want = {r.order_uid: float(r.running_max) for r in rolling_max_order_price(spark, sf001).collect()}
     assert got == want
+
+
+def test_streamed_documents_hold_counts_so_far(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from eventide.plans.documents import search_docs_upsert
+    from eventide.streaming.documents import search_docs_upsert_streamed
+
+    source = tempfile.mkdtemp(prefix="docs-")
+    table = pq.read_table(os.path.join(sf001, "behavior_log.parquet"))
+    pq.write_table(pq.read_table(os.path.join(sf001, "category_dim.parquet")), os.path.join(source, "category_dim.parquet"))
+    step = (table.num_rows + 2) // 3
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(source, f"behavior_log-{i:02d}.parquet"))
+    got = sorted(tuple(r) for r in search_docs_upsert_streamed(spark, source, max_files_per_trigger=1).collect())
+    want = sorted(tuple(r) for r in search_docs_upsert(spark, sf001).collect())
+    assert got == want
