@@ -137,3 +137,18 @@ def test_streamed_documents_hold_counts_so_far(spark, sf001):
     got = sorted(tuple(r) for r in search_docs_upsert_streamed(spark, source, max_files_per_trigger=1).collect())
     want = sorted(tuple(r) for r in search_docs_upsert(spark, sf001).collect())
     assert got == want
+
+
+def test_timer_flush_stream_equals_table_up_to_the_watermark(spark, sf001):
+    from eventide.plans.state import buffer_timer_flush
+    from eventide.streaming.timers import buffer_timer_flush_stream
+
+    stream = buffer_timer_flush_stream(read_stream(spark, sf001, "behavior_log"))
+    got, _ = _run(stream, spark)
+    table = buffer_timer_flush(spark, sf001)
+    final = table.agg(F.max("timer_ts")).first()[0]
+    last_ts = spark.read.parquet(f"{sf001}/behavior_log.parquet").agg(F.max("ts")).first()[0]
+    want = sorted(tuple(r) for r in table.where(F.col("timer_ts") <= F.lit(last_ts)).collect())
+    assert final is not None and got
+    assert [(u, t.replace(tzinfo=None) if t.tzinfo else t, n) for u, t, n in got] == [
+        (u, t.replace(tzinfo=None) if t.tzinfo else t, n) for u, t, n in want]
