@@ -19,7 +19,8 @@ OUTPUT = "user_id long, timer_ts timestamp, rows_cleared long"
 STATE = "buffered array<long>, timers array<long>"
 
 
-def _millis(ts: pd.Series) -> list[int]:
+def epoch_millis(ts: pd.Series) -> list[int]:
+    """Epoch milliseconds of a pandas series of timestamps (naive values are UTC)."""
     s = pd.to_datetime(ts)
     if s.dt.tz is not None:
         s = s.dt.tz_convert("UTC").dt.tz_localize(None)
@@ -44,7 +45,7 @@ def flush_on_timers(delay_ms: int):
         out: list = []
         buffered, timers = _fire(user, buffered, timers, watermark, out)
         if not state.hasTimedOut:
-            times = [t for pdf in batches for t in _millis(pdf["ts"])]
+            times = [t for pdf in batches for t in epoch_millis(pdf["ts"])]
             buffered += times
             timers = sorted(set(timers) | {t + delay_ms for t in times})
             buffered, timers = _fire(user, buffered, timers, watermark, out)

@@ -152,3 +152,22 @@ def test_timer_flush_stream_equals_table_up_to_the_watermark(spark, sf001):
     assert final is not None and got
     assert [(u, t.replace(tzinfo=None) if t.tzinfo else t, n) for u, t, n in got] == [
         (u, t.replace(tzinfo=None) if t.tzinfo else t, n) for u, t, n in want]
+
+
+def test_rule_timers_stream_equals_table(spark, sf001):
+    from eventide.plans.joins import rules_keyed_timeout
+    from eventide.streaming.rules import rules_keyed_timeout_stream
+
+    stream = rules_keyed_timeout_stream(
+        read_stream(spark, sf001, "behavior_log").dropDuplicates(["kafka_partition", "kafka_offset"]),
+        read_stream(spark, sf001, "rule_updates"),
+    )
+    root = tempfile.mkdtemp(prefix="rules-")
+    q = stream.writeStream.format("parquet").option("path", f"{root}/o").option("checkpointLocation", f"{root}/c").trigger(
+        availableNow=True).start()
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/o").collect())
+    last = spark.read.parquet(f"{sf001}/behavior_log.parquet").agg(F.max("proc_ts")).first()[0]
+    table = rules_keyed_timeout(spark, sf001)
+    want = sorted(tuple(r) for r in table.where((F.col("kind") == "match") | (F.col("at") <= F.lit(last))).collect())
+    assert got and got == want
