@@ -35,10 +35,10 @@ def watermark_audit(spark: SparkSession, base: str, target_rows: int = DEFAULT_T
     return out.select(*MESSAGE_ID, "ts", "watermark", "late", "expired")
 
 
-def late_data_report(spark: SparkSession, base: str) -> DataFrame:
+def late_data_report(spark: SparkSession, base: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per hourly window: messages on time, late but accepted, and expired, with the
     largest lag behind the watermark, to help choose a delay."""
-    out = audited(read_table(spark, base, "behavior_log")).where(F.col("ts").isNotNull())
+    out = audited(read_table(spark, base, "behavior_log"), target_rows=target_rows).where(F.col("ts").isNotNull())
     behind = F.floor((F.unix_micros("watermark") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("long")
     return out.groupBy("window_start").agg(
         F.count_if(~F.col("late")).alias("on_time"),
@@ -48,25 +48,26 @@ def late_data_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def late_clicks_side_output(spark: SparkSession, base: str) -> DataFrame:
+def late_clicks_side_output(spark: SparkSession, base: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Messages that arrive after their hourly window closed (lateness 0), as a side output
     instead of being dropped silently."""
-    out = audited(read_table(spark, base, "behavior_log"), lateness=0).where(F.col("ts").isNotNull() & F.col("late"))
+    log = read_table(spark, base, "behavior_log")
+    out = audited(log, lateness=0, target_rows=target_rows).where(F.col("ts").isNotNull() & F.col("late"))
     return out.select(*MESSAGE_ID, "user_id", "item_id", "behavior", "ts", "proc_ts", "window_start")
 
 
-def on_close_counts(log: DataFrame, delay: int = DELAY) -> DataFrame:
+def on_close_counts(log: DataFrame, delay: int = DELAY, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Purchase messages that an on-close hourly aggregate counts, and the closed windows."""
-    out = audited(log, delay=delay, lateness=0).where(F.col("ts").isNotNull())
+    out = audited(log, delay=delay, lateness=0, target_rows=target_rows).where(F.col("ts").isNotNull())
     closing = final_watermark(log, "ts", delay)
     counted = out.where(exactly("behavior", "buy") & ~F.col("late"))
     return counted.where(plus_seconds("window_start", HOUR) <= closing)
 
 
-def hourly_buys_on_close(spark: SparkSession, base: str) -> DataFrame:
+def hourly_buys_on_close(spark: SparkSession, base: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Hourly purchases emitted once the watermark passes the window end; purchases too
     late for a closed window are dropped and windows still open are not emitted."""
-    counted = on_close_counts(read_table(spark, base, "behavior_log"))
+    counted = on_close_counts(read_table(spark, base, "behavior_log"), target_rows=target_rows)
     return counted.groupBy("window_start").agg(F.count(F.lit(1)).alias("buy_cnt"))
 
 
