@@ -1,0 +1,169 @@
+"""Secret scanning with structural confirmation.
+
+Plain patterns find credentials by their look: assignments to telling names, access key ids
+and long hexadecimal runs. Encoded candidates are reported only once their structure holds:
+base64 or hexadecimal text must decode to a private key whose nested lengths all fit, and a
+signed token must open with a JSON header that names its algorithm.
+
+Defined cases: a null or empty text has no spans. Spans are in code points, end exclusive.
+"""
+
+from __future__ import annotations
+
+import binascii
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.sources.tables import read_table
+
+KINDS = ("assign", "access", "hex", "token", "key")
+BASE_KINDS = KINDS[:3]
+
+NAMES = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
+ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
+ACCESS = re.compile(r"AKIA[A-Z0-9]+")
+HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
+SIGNED = re.compile(r"(?<![\w-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*", re.A)
+BLOCK = re.compile(r"-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END ([A-Z0-9]+ )*PRIVATE KEY-----")
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+HEX_TEXT = re.compile(r"([0-9a-f]{2})+|([0-9A-F]{2})+")
+
+INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+
+
+def from_base64(text: str) -> bytes:
+    """Decode standard or URL-safe base64 with or without padding; empty if it isn't valid."""
+    data = re.sub(r"\s", "", text).rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        return binascii.a2b_base64(data + "=" * (-len(data) % 4), strict_mode=True)
+    except binascii.Error:
+        return b""
+
+
+def elements(data: bytes) -> list[tuple[int, bytes]] | None:
+    """The tag-length-value elements that fill ``data`` exactly; None if the lengths don't fit."""
+    found, at = [], 0
+    while at < len(data):
+        if at + 2 > len(data):
+            return None
+        tag, size = data[at], data[at + 1]
+        at += 2
+        if size >= 0x80:
+            width = size & 0x7F
+            if not 1 <= width <= 4 or at + width > len(data):
+                return None
+            size = int.from_bytes(data[at : at + width], "big")
+            at += width
+        if at + size > len(data):
+            return None
+        found.append((tag, data[at : at + size]))
+        at += size
+    return found
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether the bytes are a private key: an ASN.1 structure of one of the usual layouts, or
+    an OpenSSH key file with its length-prefixed fields."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for _ in range(3):  # cipher, key derivation, its options
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+        return at + 4 <= len(data) and int.from_bytes(data[at : at + 4], "big") >= 1
+    outer = elements(data) if data[:1] == b"\x30" else None
+    parts = elements(outer[0][1]) if outer and len(outer) == 1 else None
+    if not parts or len(parts) < 2:
+        return False
+    tags = [tag for tag, _ in parts]
+
+    def algorithm(part: bytes) -> bool:
+        inner = elements(part)
+        return bool(inner) and inner[0][0] == OBJECT_ID
+
+    if tags[0] == INTEGER and parts[0][1] in (b"\0", b"\1"):
+        if tags[1] == OCTETS:  # elliptic-curve key
+            return len(parts[1][1]) >= 16
+        if tags[1] == SEQUENCE:  # algorithm, then the wrapped key
+            return len(tags) > 2 and tags[2] == OCTETS and algorithm(parts[1][1])
+        return len(tags) >= 6 and set(tags) <= {INTEGER, SEQUENCE}  # numbers of an RSA or DSA key
+    return tags == [SEQUENCE, OCTETS] and algorithm(parts[0][1])  # encrypted key
+
+
+def is_signed_token(header: str, body: str) -> bool:
+    """Whether the first two parts of a dotted token decode to a header naming an algorithm and
+    a JSON object."""
+    try:
+        head, claims = json.loads(from_base64(header)), json.loads(from_base64(body))
+    except (ValueError, RecursionError):
+        return False
+    return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(claims, dict)
+
+
+def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
+    if "." in text:
+        for m in SIGNED.finditer(text):
+            if is_signed_token(m[1], m[2]):
+                yield m.start(), m.end(), "token"
+    end = 0
+    if "PRIVATE KEY-----" in text:
+        for m in BLOCK.finditer(text):
+            if is_private_key(from_base64(m[2])):
+                yield m.start(), m.end(), "key"
+    for m in ENCODED.finditer(text):
+        run = m[0]
+        if HEX_TEXT.fullmatch(run):
+            data = bytes.fromhex(run)
+        else:
+            data = from_base64(run)
+        if m.start() >= end and is_private_key(data):
+            yield m.start(), m.end(), "key"
+            end = m.end()
+
+
+def spans_of(text: str | None) -> list[tuple[int, int, str]]:
+    """All findings in one text as ``(start, end, kind)``, by start and then by kind."""
+    if not text:
+        return []
+    found = []
+    folded = text.encode().lower()
+    if any(name in folded for name in NAMES):
+        found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    if "AKIA" in text:
+        found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
+    found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
+    found += _confirmed(text)
+    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
+
+
+SPANS = "array<struct<start: bigint, end: bigint, kind: string>>"
+
+
+def _scan(texts: pa.Array) -> pa.Array:
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
+    rows = ([{"start": a, "end": b, "kind": k} for a, b, k in spans_of(t.as_py())] for t in texts)
+    return pa.array(rows, kind)
+
+
+def find_secrets(text: Column) -> Column:
+    """The findings in a text column, as an array of ``(start, end, kind)``."""
+    return F.arrow_udf(_scan, SPANS).asNondeterministic()(text)
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets found in every document: counts per plain kind, a digest of the plain spans and
+    the list of all spans."""
+    docs = read_table(spark, base, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    plain = "filter(found, s -> s.kind in ({}))".format(", ".join(f"'{k}'" for k in BASE_KINDS))
+    return docs.select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(found, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in BASE_KINDS],
+        F.sha2(F.expr(listed.format(plain)), 256).alias("base_sha256"),
+        F.expr(listed.format("found")).alias("spans"),
+    )
