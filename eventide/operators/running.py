@@ -20,6 +20,7 @@ what is broadcast. Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,11 +73,14 @@ def assign_chunks(
         base = base.withColumn("__g", F.lit(0))
         stats, scale = base, 1.0
     else:
-        # Heavy keys are found from a seeded sample: a key with target_rows rows shows up
-        # about SAMPLE_HITS times. Which keys get chunked never changes the result, only
+        # Heavy keys are found from a sample: a key with target_rows rows shows up about
+        # SAMPLE_HITS times. Rows are sampled by their content, so that every evaluation of
+        # the plan picks the same ones, in whatever order they arrive. Which keys get chunked never changes the result, only
         # how the work is spread, so an estimate is enough.
         scale = min(1.0, SAMPLE_HITS / float(target_rows))
-        stats = base.sample(fraction=scale, seed=SAMPLE_SEED) if scale < 1.0 else base
+        content = [c for c, kind in base.dtypes if not re.search("map<|variant", kind)]
+        draw = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), *content), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        stats = base.where(draw < scale) if scale < 1.0 else base
     estimate = F.count(F.lit(1)) / F.lit(scale)
     chunks = F.ceil(F.col("__n") / F.lit(target_rows))
     threshold = target_rows

@@ -146,15 +146,18 @@ def stream_progress_metrics(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "progress")
     counts = (
         read_stream(spark, base, "behavior_log", max_files_per_trigger=1)
-        .withWatermark("proc_ts", "1 hour")
-        .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+        .dropDuplicates(["kafka_partition", "kafka_offset"])
         .groupBy("behavior")
         .count()
     )
+    # By default Spark keeps the counters of the last hundred batches only.
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2**31 - 1))
     query = (
         counts.writeStream.outputMode("update").format("noop")
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
     query.awaitTermination()
     status = query.status.get("message", "")
     rows = []

@@ -83,8 +83,10 @@ def kv_lookup_enrich(spark: SparkSession, base: str) -> DataFrame:
     (string, null on a miss) and 'u:<user_id>:recent' (list, empty on a miss)."""
     orders = read_table(spark, base, "order_events")
     store = kv.apply_changelog(writes(spark, base))
-    parts = F.regexp_extract("redis_key", r"^u:(-?[0-9]+):(last_item|recent)$", 1)
-    kind = F.regexp_extract("redis_key", r"^u:(-?[0-9]+):(last_item|recent)$", 2)
+    # Only ids in plain decimal form: 'u:007:recent' is no key of user 7.
+    pattern = r"^u:(0|-?[1-9][0-9]*):(last_item|recent)\z"
+    parts = F.regexp_extract("redis_key", pattern, 1)
+    kind = F.regexp_extract("redis_key", pattern, 2)
     per_user = (
         store.where(kind != F.lit(""))
         .withColumn("user_id", parts.try_cast("long"))

@@ -60,13 +60,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table read as a stream of files: the folder ``base`` is watched for files
-    named like the table, so new files of the table join later micro-batches."""
+    """The same table read as a stream of files. If the table is a folder, files added to it
+    join later micro-batches."""
     prepare(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    # A pattern, because a stream takes a plain path for a folder and this may be a single file.
+    return reader.parquet(f"{table_path(base, name)[:-1]}[t]")
 
 
 def distinct_messages(df: DataFrame, *cols: str | Column, key: list[str] = MESSAGE_ID) -> DataFrame:

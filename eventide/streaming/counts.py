@@ -13,16 +13,15 @@ from eventide.sources.tables import MESSAGE_ID, read_stream
 def behavior_counts_streamed(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages per behavior value, counted by a stream over the click table.
 
-    Replayed messages carry the same arrival time, so de-duplication within a one-hour
-    watermark on arrival time keeps bounded state. Each micro-batch logs the complete
-    counts; the latest logged batch is the result.
+    Messages are de-duplicated by id without a time limit, so none is lost however late it
+    comes; the state holds every id. Each micro-batch logs the complete counts; the latest
+    logged batch is the result.
     """
     root = work_dir(spark, "behavior_counts")
     log = BatchLog(f"{root}/result")
     counts = (
         read_stream(spark, base, "behavior_log", max_files_per_trigger)
-        .withWatermark("proc_ts", "1 hour")
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
+        .dropDuplicates(MESSAGE_ID)
         .groupBy("behavior")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )

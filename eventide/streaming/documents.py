@@ -76,8 +76,7 @@ def search_docs_upsert_streamed(spark: SparkSession, base: str, max_files_per_tr
     step = DocumentUpserts(f"{root}/docs", CachedDimension(lambda: read_table(spark, base, "category_dim")))
     clicks = (
         read_stream(spark, base, "behavior_log", max_files_per_trigger)
-        .withWatermark("proc_ts", "1 hour")
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
+        .dropDuplicates(MESSAGE_ID)
     )
     query = clicks.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/cp").trigger(availableNow=True).start()
     query.awaitTermination()

@@ -63,9 +63,9 @@ class SideOutput:
 
 
 def start_side_output(clicks: DataFrame, step: SideOutput, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run the split on a click stream; replayed copies of a message (same arrival time) are
-    dropped across batches within an hour of arrival time."""
-    deduped = clicks.withWatermark("proc_ts", "1 hour").dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+    """Run the split on a click stream; copies of a message are dropped across batches,
+    however much later they come."""
+    deduped = clicks.dropDuplicates(["kafka_partition", "kafka_offset"])
     writer = deduped.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()

@@ -69,8 +69,8 @@ def flush_on_timers(delay_ms: int):
 def buffer_timer_flush_stream(clicks: DataFrame, delay_seconds: int = 5, lateness: str = "0 seconds") -> DataFrame:
     """Rows ``(user_id, timer_ts, rows_cleared)`` for every timer that clears buffered
     clicks, emitted as the watermark (event time minus ``lateness``) passes the timer."""
-    rows = clicks.where(clicks["ts"].isNotNull()).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(
-        ["kafka_partition", "kafka_offset"]
+    rows = clicks.where(clicks["ts"].isNotNull()).dropDuplicates(["kafka_partition", "kafka_offset"]).withWatermark(
+        "ts", lateness
     ).select("user_id", "ts")
     return rows.groupBy("user_id").applyInPandasWithState(
         flush_on_timers(delay_seconds * 1000), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout

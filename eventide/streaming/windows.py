@@ -13,7 +13,8 @@ from eventide.sources.tables import MESSAGE_ID
 
 
 def _deduped(stream: DataFrame, delay: str) -> DataFrame:
-    return stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    """Each message once, however late, then the watermark for what follows."""
+    return stream.dropDuplicates(MESSAGE_ID).withWatermark("ts", delay)
 
 
 def hourly_buys_on_close_stream(clicks: DataFrame, delay: str = "5 seconds") -> DataFrame:

@@ -15,6 +15,13 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def part_file(base: str, table: str, part: str) -> str:
+    """Path of one part file of a table that is stored as a folder."""
+    folder = os.path.join(base, f"{table}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    return os.path.join(folder, f"{part}.parquet")
+
+
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -87,10 +87,11 @@ def test_avro_rejects_and_valid_cover_the_topic(spark, sf001):
 
 def test_push_bodies_hold_every_series(spark, sf001):
     series = metrics.gauge_push_groups(spark, sf001).collect()
-    bodies = {(r.job, r.grouping): r.body.split("\n") for r in metrics.gauge_push_bodies(spark, sf001).collect()}
+    bodies = {(r.job, r.grouping): r.body.splitlines() for r in metrics.gauge_push_bodies(spark, sf001).collect()}
     assert sum(len(v) for v in bodies.values()) == len(series)
     for s in series:
-        line = s.metric + (f"{{{s.labels}}}" if s.labels else "") + " "
+        labels = ",".join(f'{k}="{v}"' for k, _, v in (part.partition("=") for part in s.labels.split(",") if part))
+        line = s.metric + (f"{{{labels}}}" if labels else "") + " "
         assert any(b.startswith(line) for b in bodies[(s.job, s.grouping)])
 
 

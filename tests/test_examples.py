@@ -43,7 +43,7 @@ def test_tumbling_sums(spark):
 
 def test_iterate_until_threshold(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([11, 2, 3, 5, 10, 9])] + [(6, None)], "i int, v int")
-    out = iterate(df, "v", lambda x: x + F.lit(1), lambda x: x >= F.lit(5))
+    out = iterate(df, "v", lambda x: x + 1, lambda x: x >= 5)
     assert [r.result for r in out.orderBy("i").collect()] == [12, 5, 5, 6, 11, 10, None]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators.lookup import async_lookup
 from eventide.plans import joins, orders
 from eventide.sources.tables import read_stream
+from tests.compare import part_file
 from eventide.streaming.windows import buy_order_interval_join_stream, view_buy_window_join_stream
 
 
@@ -61,7 +62,7 @@ def test_visitors_stream_with_late_rows_equals_table(spark, sf001):
     # later files first: many users are first seen at a later label, then moved earlier
     step = (table.num_rows + 3) // 4
     for i in range(4):
-        pq.write_table(table.slice(i * step, step), os.path.join(source, f"behavior_log-{3 - i:02d}.parquet"))
+        pq.write_table(table.slice(i * step, step), part_file(source, "behavior_log", f"{3 - i:02d}"))
     got = sorted(tuple(r) for r in cumulative_visitors_streamed(spark, source, max_files_per_trigger=1).collect())
     want = sorted(tuple(r) for r in cumulative_visitors(spark, sf001).collect())
     assert got == want
@@ -84,7 +85,7 @@ def test_streamed_word_counts_continue_across_batches(spark, sf001):
     ordered = table.take(order)
     step = (ordered.num_rows + 2) // 3
     for i in range(3):
-        path = os.path.join(source, f"server_logs-{i:02d}.parquet")
+        path = part_file(source, "server_logs", f"{i:02d}")
         pq.write_table(ordered.slice(i * step, step), path)
         os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     got = sorted(tuple(r) for r in word_count_running_streamed(spark, source, max_files_per_trigger=1).collect())
@@ -105,7 +106,7 @@ def test_streamed_rolling_max_equals_table(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "order_events.parquet")).sort_by([("order_time", "ascending")])
     step = (table.num_rows + 2) // 3
     for i in range(3):
-        path = os.path.join(source, f"order_events-{i:02d}.parquet")
+        path = part_file(source, "order_events", f"{i:02d}")
         pq.write_table(table.slice(i * step, step), path)
         os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ def test_streamed_documents_hold_counts_so_far(spark, sf001):
     pq.write_table(pq.read_table(os.path.join(sf001, "category_dim.parquet")), os.path.join(source, "category_dim.parquet"))
     step = (table.num_rows + 2) // 3
     for i in range(3):
-        pq.write_table(table.slice(i * step, step), os.path.join(source, f"behavior_log-{i:02d}.parquet"))
+        pq.write_table(table.slice(i * step, step), part_file(source, "behavior_log", f"{i:02d}"))
     got = sorted(tuple(r) for r in search_docs_upsert_streamed(spark, source, max_files_per_trigger=1).collect())
     want = sorted(tuple(r) for r in search_docs_upsert(spark, sf001).collect())
     assert got == want

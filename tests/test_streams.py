@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.plans.topics import decode_behavior_json
 from eventide.sinks import fs
 from eventide.sources.tables import read_stream
+from tests.compare import part_file
 from eventide.streaming.ingest import (
     LANDED_COLUMNS,
     archive_lines,
@@ -26,7 +27,7 @@ def _split_topic(src_base, pieces):
     table = pq.read_table(os.path.join(src_base, "topic_messages.parquet"))
     step = (table.num_rows + pieces - 1) // pieces
     for i in range(pieces):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"topic_messages-{i:02d}.parquet"))
+        pq.write_table(table.slice(i * step, step), part_file(folder, "topic_messages", f"{i:02d}"))
     return folder
 
 
@@ -53,7 +54,7 @@ def test_landing_survives_restart(spark, sf001):
     # a second run over the same checkpoint, with one more file arriving in between
     table = pq.read_table(os.path.join(sf001, "topic_messages.parquet"))
     extra = table.slice(0, 50)
-    pq.write_table(extra, os.path.join(source, "topic_messages-99.parquet"))
+    pq.write_table(extra, part_file(source, "topic_messages", "99"))
     _land(spark, source, "landed_restart", root, False, 1)
     got = sorted(tuple(r) for r in spark.table("landed_restart").select(*LANDED_COLUMNS).collect())
     want = _expected(spark, sf001)
@@ -111,7 +112,7 @@ def test_side_output_partitions_the_purchases(spark, sf001):
     step = (table.num_rows + 3) // 4
     for i in range(4):
         # newest slice first, so later batches carry rows behind the watermark
-        pq.write_table(table.slice(i * step, step), os.path.join(source, f"behavior_log-{3 - i:02d}.parquet"))
+        pq.write_table(table.slice((3 - i) * step, step), part_file(source, "behavior_log", f"{i:02d}"))
     root = tempfile.mkdtemp(prefix="side-")
     job = SideOutput(f"{root}/out")
     for _ in range(2):
@@ -154,9 +155,10 @@ def _click_file(folder, name, rows, mtime):
 
 def test_late_rows_for_a_merged_partition_are_merged_again(spark):
     source = tempfile.mkdtemp(prefix="late-topic-")
-    _click_file(source, "topic_messages-0.parquet", [(0, 1, 1, "2025-11-03T01:10:00Z"), (0, 2, 2, "2025-11-03T01:20:00Z")], 1_700_000_000)
-    _click_file(source, "topic_messages-1.parquet", [(0, 3, 3, "2025-11-03T01:30:00Z"), (0, 4, 4, "2025-11-03T05:00:00Z")], 1_700_000_060)
-    _click_file(source, "topic_messages-2.parquet", [(0, 5, 5, "2025-11-03T01:40:00Z")], 1_700_000_120)
+    os.mkdir(os.path.join(source, "topic_messages.parquet"))
+    _click_file(source, "topic_messages.parquet/0.parquet", [(0, 1, 1, "2025-11-03T01:10:00Z"), (0, 2, 2, "2025-11-03T01:20:00Z")], 1_700_000_000)
+    _click_file(source, "topic_messages.parquet/1.parquet", [(0, 3, 3, "2025-11-03T01:30:00Z"), (0, 4, 4, "2025-11-03T05:00:00Z")], 1_700_000_060)
+    _click_file(source, "topic_messages.parquet/2.parquet", [(0, 5, 5, "2025-11-03T01:40:00Z")], 1_700_000_120)
     root = tempfile.mkdtemp(prefix="late-land-")
     _land(spark, source, "landed_late", root, True, 1)
     rows = spark.table("landed_late").where("hour = '01'").collect()
