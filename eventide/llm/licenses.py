@@ -86,7 +86,8 @@ def detect(files: DataFrame, templates: DataFrame) -> DataFrame:
         "doc_id", "path", folder.alias("folder"), is_licence.alias("is_licence"),
         F.explode_outer(notices(F.col("text"), is_licence)).alias("notice"),
     )
-    lines = lines.withColumn("key", F.md5("notice"))
+    # Files without a notice get a key each, so that they don't all meet in one task.
+    lines = lines.withColumn("key", F.coalesce(F.md5("notice"), F.concat(F.lit("none "), "doc_id")))
     scores = best_licences(lines.where("notice is not null").select("key", "notice"), templates)
     first = F.min(F.when(F.col("score").isNotNull(), F.struct((-F.col("score")).alias("order"), "licence")))
     own = lines.drop("notice").join(scores, "key", "left").groupBy("doc_id", "path", "folder", "is_licence").agg(first.alias("own"))
