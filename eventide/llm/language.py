@@ -29,6 +29,8 @@ NGRAMS = 1 << 16
 SAMPLE = 500
 LANDMARKS = 60
 RIDGE = 1e-2
+# Texts whose presences are unpacked at once, a quarter of a megabyte each.
+BLOCK = 64
 UNKNOWN = "und"
 _ODD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -48,6 +50,17 @@ def presence(text: str) -> np.ndarray:
     return found
 
 
+def packed(text: str) -> bytes:
+    """``presence`` as bits."""
+    return np.packbits(presence(text)).tobytes()
+
+
+def unit_rows(present: list[bytes]) -> np.ndarray:
+    """Packed presences as rows of length one."""
+    bits = np.unpackbits(np.frombuffer(b"".join(present), np.uint8)).reshape(-1, NGRAMS)
+    return bits / np.sqrt(np.maximum(bits.sum(1, keepdims=True), 1)).astype(np.float32)
+
+
 def has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
@@ -60,18 +73,20 @@ class Model(NamedTuple):
     bias: np.ndarray
 
 
-def fit(rows: np.ndarray, languages: list[str]) -> Model:
-    """Kernel ridge regression on the presence ``rows`` of texts in ``languages``."""
+def fit(present: list[bytes], languages: list[str]) -> Model:
+    """Kernel ridge regression on the ``packed`` presences of texts in ``languages``. Only the
+    landmarks are unpacked as a whole, the other texts in blocks."""
     names = sorted(set(languages))
     if not names:
         return Model([], np.zeros((NGRAMS, 0), np.float32), np.zeros(0))
     labels = np.array([names.index(x) for x in languages])
-    unit = rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1)).astype(np.float32)
-    marks = unit[np.concatenate([np.flatnonzero(labels == i)[:LANDMARKS] for i in range(len(names))])]
+    chosen = np.concatenate([np.flatnonzero(labels == i)[:LANDMARKS] for i in range(len(names))])
+    marks = unit_rows([present[i] for i in chosen])
+    kernels = np.vstack([unit_rows(present[at : at + BLOCK]) @ marks.T for at in range(0, len(present), BLOCK)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values[-1]
     project = vectors[:, keep] / np.sqrt(values[keep])  # landmark kernels to Nyström features
-    features = (unit @ marks.T) @ project
+    features = kernels @ project
     targets = np.where(labels[:, None] == np.arange(len(names)), 1.0, -1.0)
     # Each language weighs the same against the rest, however many texts it has.
     share = np.where(targets > 0, 0.5 / (targets > 0).sum(0), 0.5 / np.maximum((targets < 0).sum(0), 1))
@@ -82,7 +97,7 @@ def fit(rows: np.ndarray, languages: list[str]) -> Model:
         gram = scaled.T @ features + RIDGE * np.eye(features.shape[1]) / len(features)
         solved.append(np.linalg.solve(gram, scaled.T @ targets[:, i]))
     solved = np.array(solved).T
-    return Model(names, (marks.T @ (project @ solved[:-1])).astype(np.float32), solved[-1])
+    return Model(names, marks.T @ (project @ solved[:-1]).astype(np.float32), solved[-1])
 
 
 def score(texts: list[str], model: Model) -> np.ndarray:
@@ -96,17 +111,16 @@ def train(labelled: DataFrame) -> Model:
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        return fit(np.zeros((0, NGRAMS), np.float32), [])
+        return fit([], [])
     rank = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, min(1.0, SAMPLE / n))]), F.col("lang"))
 
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(presence(t.as_py())).tobytes() for t in texts], pa.binary())
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([packed(t.as_py()) for t in texts], pa.binary())
 
-    present = F.arrow_udf(packed, "binary", F.ArrowUDFType.SCALAR)
+    present = F.arrow_udf(pack, "binary", F.ArrowUDFType.SCALAR)
     rows = sorted((r["lang"], bytes(r["present"])) for r in known.where(rank < share).select("lang", present("text").alias("present")).collect())
-    bits = np.array([np.unpackbits(np.frombuffer(x, np.uint8)) for _, x in rows], np.float32).reshape(-1, NGRAMS)
-    return fit(bits, [lang for lang, _ in rows])
+    return fit([bits for _, bits in rows], [lang for lang, _ in rows])
 
 
 def identify(docs: DataFrame, model: Model, into: str = "language") -> DataFrame:

@@ -84,13 +84,13 @@ def test_archive_round_trip(spark):
 def test_language():
     texts = [("en", f"the thing with the {prose(i, 5)} that") for i in range(30)]
     texts += [("de", f"und der sch\u00f6ne {prose(i, 5)} f\u00fcr") for i in range(30)]
-    model = language.fit(np.array([language.presence(t) for _, t in texts], np.float32), [x for x, _ in texts])
+    model = language.fit([language.packed(t) for _, t in texts], [x for x, _ in texts])
     found = language.score(["with the that thing", "f\u00fcr und der sch\u00f6n"], model).argmax(1)
     assert [model.languages[i] for i in found] == ["en", "de"]
 
 
 def test_language_without_letters(spark, odd):
-    found = language.identify(odd, language.fit(np.zeros((0, language.NGRAMS), np.float32), []), "out").collect()
+    found = language.identify(odd, language.fit([], []), "out").collect()
     assert {(r.out.lang, r.out.score) for r in found} == {("und", 0.0)}
 
 
