@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import window_start
+from eventide.session import work_dir
 from eventide.sinks import fs
 from eventide.sinks.batches import BatchLog
+from eventide.sources.tables import read_stream
 
 SIDE_SCHEMA = "kafka_partition int, kafka_offset bigint, user_id bigint, item_id bigint, behavior string, ts timestamp, window_start timestamp"
 COUNT_SCHEMA = "window_start timestamp, buy_cnt long"
@@ -69,3 +71,18 @@ def start_side_output(clicks: DataFrame, step: SideOutput, checkpoint: str, avai
     writer = deduped.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
+
+
+def late_clicks_side_table_streamed(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per hour, the purchases counted by a stream over the click table (``buy_cnt``) and the
+    messages of any behavior that came too late and went to the side table (``late_cnt``).
+
+    Messages read in the first micro-batch are never late.
+    """
+    root = work_dir(spark, "late_clicks")
+    step = SideOutput(f"{root}/out")
+    clicks = read_stream(spark, base, "behavior_log", max_files_per_trigger)
+    start_side_output(clicks, step, f"{root}/checkpoint").awaitTermination()
+    counted = step.hourly_counts(spark).select("window_start", "buy_cnt", F.lit(0).alias("late_cnt"))
+    late = step.late_rows(spark).select("window_start", F.lit(0), F.lit(1))
+    return counted.union(late).groupBy("window_start").agg(F.sum("buy_cnt").alias("buy_cnt"), F.sum("late_cnt").alias("late_cnt"))

@@ -105,7 +105,7 @@ def test_archive_is_exactly_once_across_restarts(spark, sf001):
 
 
 def test_side_output_partitions_the_purchases(spark, sf001):
-    from eventide.streaming.late import SideOutput, start_side_output
+    from eventide.streaming.late import SideOutput, late_clicks_side_table_streamed, start_side_output
 
     source = tempfile.mkdtemp(prefix="late-")
     table = pq.read_table(os.path.join(sf001, "behavior_log.parquet"))
@@ -125,6 +125,10 @@ def test_side_output_partitions_the_purchases(spark, sf001):
     buys = sum(1 for r in rows.values() if r["behavior"] == "buy" and r["ts"] is not None)
     assert late_buys + counted == buys
 
+    hours = late_clicks_side_table_streamed(spark, source, 1).collect()
+    assert sum(r.buy_cnt for r in hours) == counted
+    assert sum(r.late_cnt for r in hours) == late.count()
+
 
 def test_archive_rolls_files_by_row_count(spark, sf001):
     root = tempfile.mkdtemp(prefix="roll-")
