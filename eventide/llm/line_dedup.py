@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from eventide.llm.columns import free_name
-from eventide.llm.sketches import SEGMENTS, summarize
+from eventide.llm.sketches import SEGMENTS, Filter, summarize
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
@@ -51,27 +51,6 @@ def digest(key: bytes) -> bytes:
     return blake2b(key, digest_size=16).digest()
 
 
-class Filter:
-    """A Bloom filter over 64-bit hashes with two bits per entry, in 32-bit words."""
-
-    def __init__(self, words: np.ndarray):
-        self.words = words
-        self.mask = np.uint64(32 * len(words) - 1)
-
-    def _bits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for part in (hashes, hashes >> np.uint64(32)):
-            at = part & self.mask
-            yield (at >> np.uint64(5)).astype(np.int64), np.uint32(1) << (at & np.uint64(31)).astype(np.uint32)
-
-    def add(self, hashes: np.ndarray) -> None:
-        for at, bit in self._bits(hashes):
-            np.bitwise_or.at(self.words, at, bit)
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        (a, x), (b, y) = self._bits(hashes)
-        return ((self.words[a] & x) != 0) & ((self.words[b] & y) != 0)
-
-
 def document_keys(batch: pa.RecordBatch, min_chars: int) -> Iterator[tuple[int, list[bytes]]]:
     """Per row its number and its distinct long keys."""
     for row, text in enumerate(batch["text"]):
