@@ -225,6 +225,19 @@ def user_hour_item_lists(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def hourly_behavior_paths(spark: SparkSession, base: str) -> DataFrame:
+    """How often each path through the shop is taken. A path is all behaviors of one user in
+    one hour, as stored, appended to an empty string in event order."""
+    log = clicks(spark, base).where(F.col("ts").isNotNull() & F.col("behavior").isNotNull())
+    steps = F.array_sort(F.collect_list(F.struct("ts", "kafka_partition", "kafka_offset", "behavior")))
+    paths = distinct_messages(log, "user_id", "ts", "behavior").groupBy("user_id", window_start("ts", HOUR)).agg(
+        F.array_join(F.transform(steps, lambda x: x["behavior"]), "").alias("path")
+    )
+    # Counted per user first, so a path that most users take is spread over many tasks.
+    per_user = paths.groupBy("path", "user_id").agg(F.count(F.lit(1)).alias("hours"))
+    return per_user.groupBy("path").agg(F.sum("hours").alias("user_hours"), F.count(F.lit(1)).alias("users"))
+
+
 def user_sessions(spark: SparkSession, base: str, gap_minutes: int = 30, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Sessions per user split by more than ``gap_minutes`` of inactivity.
 
@@ -373,6 +386,14 @@ FROM m LEFT JOIN category_dim d ON m.category_id = d.sub_category_id
 GROUP BY 1
 """
 
+HOURLY_BEHAVIOR_PATHS_SQL = """
+WITH m AS (SELECT DISTINCT kafka_partition, kafka_offset, user_id, ts, behavior FROM behavior_log
+           WHERE ts IS NOT NULL AND behavior IS NOT NULL),
+p AS (SELECT user_id, string_agg(behavior, '' ORDER BY ts, kafka_partition, kafka_offset) AS path
+      FROM m GROUP BY user_id, floor(epoch_us(ts) / 3600000000))
+SELECT path, count(*) AS user_hours, count(DISTINCT user_id) AS users FROM p GROUP BY path
+"""
+
 ITEM_BUYS_PER_10S_SQL = """
 WITH m AS (SELECT DISTINCT kafka_partition, kafka_offset, item_id, proc_ts FROM behavior_log WHERE behavior = 'buy')
 SELECT item_id, to_timestamp(floor(epoch_us(proc_ts) / 10000000) * 10) AS window_start,

@@ -11,7 +11,7 @@ from eventide.operators.joins import interval_join
 from eventide.operators.lookup import lookup_join
 from eventide.operators.running import DEFAULT_TARGET_ROWS, Run, running
 from eventide.plans.clickstream import category_name
-from eventide.sources.tables import MESSAGE_ID, distinct_messages, exactly, read_table
+from eventide.sources.tables import ARRIVAL_ORDER, MESSAGE_ID, distinct_messages, exactly, read_table
 
 HOUR = 3600
 ORDER_COLS = ["order_time", "order_uid"]
@@ -99,6 +99,25 @@ def product_hourly_revenue(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def daily_category_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and revenue per day and top-level category name.
+
+    A product's category is the one of its latest click that names a category. Orders are summed
+    per day and product before they meet the categories, so each counts once.
+    """
+    log = read_table(spark, base, "behavior_log").where(F.col("category_id").isNotNull())
+    latest = F.max_by("category_id", F.struct(*ARRIVAL_ORDER)).alias("category_id")
+    categories = log.groupBy(F.col("item_id").alias("product_id")).agg(latest)
+    sold = timed_orders(spark, base).groupBy(F.to_date("order_time").alias("day"), "product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue")
+    )
+    dim = read_table(spark, base, "category_dim").withColumnRenamed("sub_category_id", "category_id")
+    named = lookup_join(sold.join(categories, "product_id", "left"), dim, "category_id", "left")
+    return named.groupBy("day", category_name("parent_category_id").alias("category_name")).agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+
+
 def purchase_clicks(spark: SparkSession, base: str) -> DataFrame:
     """Distinct purchase messages with an event time."""
     log = read_table(spark, base, "behavior_log")
@@ -241,3 +260,15 @@ SELECT 'click' AS source, user_id, ts AS at, behavior AS action, item_id, CAST(N
 UNION ALL
 SELECT 'order', user_id, order_time, order_status, product_id, price, CAST(order_uid AS VARCHAR) FROM order_events
 """
+
+DAILY_CATEGORY_REVENUE_SQL = """
+WITH c AS (SELECT item_id, category_id FROM behavior_log WHERE category_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY proc_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1)
+SELECT CAST(order_time AS DATE) AS day,
+       CASE d.parent_category_id WHEN 1 THEN '服饰鞋包' WHEN 2 THEN '家装家饰' WHEN 3 THEN '家电'
+            WHEN 4 THEN '美妆' WHEN 5 THEN '母婴' WHEN 6 THEN '3C数码' WHEN 7 THEN '运动户外'
+            WHEN 8 THEN '食品' ELSE '其他' END AS category_name,
+       count(*) AS orders, sum(price) AS revenue
+FROM order_events o LEFT JOIN c ON o.product_id = c.item_id LEFT JOIN category_dim d ON c.category_id = d.sub_category_id
+WHERE order_time IS NOT NULL GROUP BY 1, 2
+"""

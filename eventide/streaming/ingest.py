@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.plans.topics import DECODED_COLUMNS, JSON_TOPIC, decode_json_messages
+from eventide.plans.topics import AVRO_TOPIC, DECODED_COLUMNS, JSON_TOPIC, decode_json_messages, decode_registry_frames
 from eventide.sinks import fs
+from eventide.sinks.batches import BatchLog
 from eventide.sinks.landing import PartitionCommitter, create_table
 from eventide.session import work_dir
-from eventide.sources.tables import read_stream
+from eventide.sources.tables import read_stream, read_table
 
 LANDED_DDL = "kafka_partition INT, kafka_offset BIGINT, user_id BIGINT, item_id BIGINT, category_id BIGINT, behavior STRING, ts TIMESTAMP"
 LANDED_COLUMNS = ["kafka_partition", "kafka_offset", "user_id", "item_id", "category_id", "behavior", "day", "hour"]
@@ -127,3 +128,58 @@ def archive_topic_files(spark: SparkSession, base: str, topic: str = "device_log
     query = start_text_archive(archive_lines(read_stream(spark, base, "topic_messages"), topic), f"{root}/files", f"{root}/checkpoint")
     query.awaitTermination()
     return read_archive(spark, f"{root}/files")
+
+
+CLICKS_DDL = "topic string, " + LANDED_DDL
+QUARANTINE_DDL = "topic string, kafka_partition int, kafka_offset bigint, reason string, msg_value binary"
+
+
+class ClickTopics:
+    """``foreachBatch`` step landing the JSON and the Avro click topic together: valid messages
+    in a typed table, all others with their raw value and the reason in a quarantine table.
+    Both are batch logs, so a replayed batch adds nothing. The schema registry in the folder
+    ``base`` is read again for every batch, so new writer schemas are known at once."""
+
+    def __init__(self, root: str, base: str):
+        self.base = base
+        self.clicks = BatchLog(f"{root}/clicks")
+        self.quarantine = BatchLog(f"{root}/quarantine")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        registry = read_table(batch.sparkSession, self.base, "schema_registry")
+        columns = ["topic", *DECODED_COLUMNS, "reason", "msg_value"]
+        json = decode_json_messages(batch.where(F.col("topic") == JSON_TOPIC)).select(columns)
+        avro = decode_registry_frames(batch.where(F.col("topic") == AVRO_TOPIC), registry)
+        decoded = json.union(avro.withColumn("topic", F.lit(AVRO_TOPIC)).select(columns)).persist()
+        try:
+            self.clicks(decoded.where("reason is null").drop("reason", "msg_value"), batch_id)
+            self.quarantine(decoded.where("reason is not null").select("topic", "kafka_partition", "kafka_offset", "reason", "msg_value"), batch_id)
+        finally:
+            decoded.unpersist()
+
+    def balance(self, spark: SparkSession) -> DataFrame:
+        """Landed and rejected messages per topic partition, and the offsets that are missing."""
+        ids = ["topic", "kafka_partition", "kafka_offset"]
+        landed = self.clicks.all(spark, CLICKS_DDL).select(*ids, F.lit(1).alias("ok"))
+        rejected = self.quarantine.all(spark, QUARANTINE_DDL).select(*ids, F.lit(0).alias("ok"))
+        counts = landed.union(rejected).groupBy("topic", "kafka_partition").agg(
+            F.count(F.lit(1)).alias("messages"), F.sum("ok").alias("valid"), F.sum(1 - F.col("ok")).alias("rejected"),
+            F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"),
+        )
+        return counts.withColumn("missing_offsets", F.expr("last_offset - first_offset + 1 - messages"))
+
+
+def start_click_topics(messages: DataFrame, step: ClickTopics, checkpoint: str, available_now: bool = True,
+                       interval: str = "60 seconds") -> StreamingQuery:
+    """Land a raw topic stream with ``step``; a restart goes on from ``checkpoint``."""
+    writer = messages.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def click_topics_ingest(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both click topics landed in one run; the balance per topic partition shows any loss."""
+    root = work_dir(spark, "click-topics")
+    step = ClickTopics(root, base)
+    start_click_topics(read_stream(spark, base, "topic_messages", max_files_per_trigger), step, f"{root}/checkpoint").awaitTermination()
+    return step.balance(spark)
