@@ -149,6 +149,15 @@ def test_near_duplicates(spark, odd):
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, None: None, 6: 6, 7: 7, 20: 20, 21: 20, 22: 22, 23: 20}
 
 
+def test_edited_copies_in_a_large_group(spark):
+    """What all copies share is common, and still makes an edited copy similar to the original."""
+    original = prose(200, 304).split()
+    texts = [(i, " ".join(original)) for i in range(100)] + [(i, prose(i, 50)) for i in range(200, 360)]
+    texts += [(i, " ".join([*original[:272], *prose(i, 32).split()])) for i in range(100, 140)]
+    found = {r.doc_id: r.class_id for r in near_dup.classes(documents(spark, texts)).collect()}
+    assert found == {i: 0 if i < 140 else i for i, _ in texts}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(31, 30), (30, 31), (40, 40)]
     found = {r.id: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
