@@ -149,6 +149,17 @@ def test_near_duplicates(spark, odd):
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, None: None, 6: 6, 7: 7, 20: 20, 21: 20, 22: 22, 23: 20}
 
 
+def test_near_duplicates_around_one_boilerplate(spark):
+    """Pages that share most of their words, and pairs among them that share more."""
+    frame, texts = prose(100, 330), []
+    for i in range(600):
+        twin = i < 150
+        own = prose(1000 + (i // 2 if twin else i), 70).split()
+        texts.append((i, f"{frame} {' '.join(own[:40] if twin else own)} {prose(5000 + i, 30) if twin else ''}"))
+    found = {r.doc_id: r.class_id for r in near_dup.classes(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 if i < 150 else i for i in range(600)}
+
+
 def test_edited_copies_in_a_large_group(spark):
     """What all copies share is common, and still makes an edited copy similar to the original."""
     original = prose(200, 304).split()
