@@ -3,7 +3,8 @@
 Plain patterns find credentials by their look: assignments to telling names, access key ids
 and long hexadecimal runs. Encoded candidates are reported only once their structure holds:
 base64 or hexadecimal text must decode to a private key whose nested lengths all fit, and a
-signed token must open with a JSON header that names its algorithm.
+signed token must open with a JSON header that names its algorithm. Base64 may be wrapped, with
+real line breaks or with escaped ones as in JSON and source strings.
 
 Defined cases: a null or empty text has no spans. Spans are in code points, end exclusive.
 """
@@ -31,16 +32,20 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 SIGNED = re.compile(r"(?<![\w-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*", re.A)
-BLOCK = re.compile(r"-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END ([A-Z0-9]+ )*PRIVATE KEY-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+BLOCK = re.compile(r"-----BEGIN ([A-Z0-9]+ )*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])+)-----END ([A-Z0-9]+ )*PRIVATE KEY-----")
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?<=\\)[nr])?([A-Za-z0-9+/_-]{40,}={0,2})")
+NEXT_LINE = re.compile(r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+# How base64 of a private key starts: an ASN.1 sequence or the name of the OpenSSH format.
+KEY_STARTS = re.compile(r"M[A-P]|b3BlbnNzaC1rZXktdjE")
 HEX_TEXT = re.compile(r"([0-9a-f]{2})+|([0-9A-F]{2})+")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
 def from_base64(text: str) -> bytes:
-    """Decode standard or URL-safe base64 with or without padding; empty if it isn't valid."""
-    data = re.sub(r"\s", "", text).rstrip("=").replace("-", "+").replace("_", "/")
+    """Decode standard or URL-safe base64 with or without padding, line breaks and escapes; empty
+    if it isn't valid."""
+    data = re.sub(r"\s|\\+[nr]?", "", text).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return binascii.a2b_base64(data + "=" * (-len(data) % 4), strict_mode=True)
     except binascii.Error:
@@ -110,20 +115,34 @@ def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
         for m in SIGNED.finditer(text):
             if is_signed_token(m[1], m[2]):
                 yield m.start(), m.end(), "token"
-    end = 0
+    blocks = []
     if "PRIVATE KEY-----" in text:
-        for m in BLOCK.finditer(text):
-            if is_private_key(from_base64(m[2])):
-                yield m.start(), m.end(), "key"
+        blocks = [m.span() for m in BLOCK.finditer(text) if is_private_key(from_base64(m[2]))]
+        yield from ((*span, "key") for span in blocks)
+    end = 0
     for m in ENCODED.finditer(text):
-        run = m[0]
-        if HEX_TEXT.fullmatch(run):
-            data = bytes.fromhex(run)
+        start = m.start(1)
+        if start < end or any(a <= start < b for a, b in blocks):
+            continue
+        if HEX_TEXT.fullmatch(m[1]) and is_private_key(bytes.fromhex(m[1])):
+            ends = [m.end()]
         else:
-            data = from_base64(run)
-        if m.start() >= end and is_private_key(data):
-            yield m.start(), m.end(), "key"
-            end = m.end()
+            ends = [e for e in line_ends(text, m) if is_private_key(from_base64(text[start:e]))]
+        if ends:
+            end = ends[0]
+            yield start, end, "key"
+
+
+def line_ends(text: str, first: re.Match) -> list[int]:
+    """Where a key that starts with the base64 of ``first`` may end. All lines of wrapped text are
+    equally long except for a shorter last one, which may also be a word that follows the key."""
+    ends, width = [first.end()], len(first[1])
+    if KEY_STARTS.match(first[1]):
+        while text[ends[-1] - 1] != "=" and (line := NEXT_LINE.match(text, ends[-1])) and len(line[1]) <= width:
+            ends.append(line.end())
+            if len(line[1]) < width:
+                break
+    return sorted({ends[0], *ends[-2:]}, reverse=True)
 
 
 def spans_of(text: str | None) -> list[tuple[int, int, str]]:

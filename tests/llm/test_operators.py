@@ -141,6 +141,23 @@ def test_secrets():
     assert kinds("0" * 23) == [] and kinds("0" * 24) == ["hex"]
 
 
+def test_wrapped_keys():
+    """The keys are made up."""
+    number = lambda n: b"\x02\x40" + n * 64
+    inner = b"\x02\x01\0" + b"".join(number(bytes([i])) for i in range(1, 8))
+    key = base64.b64encode(b"\x30\x82" + len(inner).to_bytes(2, "big") + inner).decode()
+    lines = [key[at : at + 64] for at in range(0, len(key), 64)]
+    frame = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n"):
+        whole = gap.join([frame[0], *lines, frame[1]])
+        assert secret_scan.spans_of(f'{{"k": "{whole}{gap}"}}') == [(7, 7 + len(whole), "key")]
+        bare = gap.join(lines)
+        assert secret_scan.spans_of(f"k: {bare}{gap}end") == [(3, 3 + len(bare), "key")]
+    escaped = json.dumps("\n".join([frame[0], *lines, frame[1]])).replace("/", "\\/")
+    assert [k for _, _, k in secret_scan.spans_of(escaped)] == ["key"]
+    assert secret_scan.spans_of("\n".join(lines[:-1])) == []
+
+
 def test_near_duplicates(spark, odd):
     base = prose(9, 200).split()
     near, far = [*base[:100], "new", *base[101:]], [*base[:60], *prose(10, 140).split()]
