@@ -186,6 +186,14 @@ def test_edited_copies_in_a_large_group(spark):
     assert found == {i: 0 if i < 140 else i for i, _ in texts}
 
 
+def test_one_row_of_each_class_stays(spark):
+    """Rows repeated with their id or without one, and an id with two texts."""
+    a, b, c, d = (prose(i, 100) for i in range(300, 304))
+    texts = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, d), (4, f"{d} more"), (5, "")]
+    kept = near_dup.one_per_class(documents(spark, texts)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (0, b), (3, c), (3, d), (5, "")])
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(31, 30), (30, 31), (40, 40)]
     found = {r.id: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
