@@ -6,8 +6,8 @@ characters, normalised by how many either has. A few landmark texts per language
 rest. Since the kernel is linear in n-gram presence, landmarks and coefficients multiply into one
 weight per n-gram and language; a batch of texts is scored by one matrix product with them.
 
-Training takes at most about ``SAMPLE`` documents per language, chosen by a hash of their id.
-What travels to the driver is their n-gram presence, eight kilobytes whatever their length.
+Training takes at most ``SAMPLE`` documents per language, chosen by a hash of their id and text;
+equal rows count once. What travels to the driver is their n-gram presence, eight kilobytes whatever their length.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0, as is every text if
 there was nothing to learn from. Of equal scores the language first in the alphabet wins.
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.sources.tables import read_table
@@ -108,18 +108,21 @@ def score(texts: list[str], model: Model) -> np.ndarray:
 
 def train(labelled: DataFrame) -> Model:
     """Fit a model to ``labelled`` (doc_id, text, lang); rows without a language are left out."""
-    known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("row"))
+    counts = {r["lang"]: r["count"] for r in known.select("lang", "row").distinct().groupBy("lang").count().collect()}
     if not counts:
         return fit([], [])
-    rank = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
-    share = F.element_at(F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, min(1.0, SAMPLE / n))]), F.col("lang"))
+    # Twice the sample passes by its hash, so that few rows per language are left to be ranked.
+    rank = F.pmod("row", F.lit(1 << 30)) / F.lit(1 << 30)
+    share = F.element_at(F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, min(1.0, 2 * SAMPLE / n))]), F.col("lang"))
 
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array([packed(t.as_py()) for t in texts], pa.binary())
 
     present = F.arrow_udf(pack, "binary", F.ArrowUDFType.SCALAR)
-    rows = sorted((r["lang"], bytes(r["present"])) for r in known.where(rank < share).select("lang", present("text").alias("present")).collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("row"))
+    chosen = known.where(rank < share).dropDuplicates(["lang", "row"]).withColumn("place", place).where(F.col("place") <= SAMPLE)
+    rows = sorted((r["lang"], bytes(r["present"])) for r in chosen.select("lang", present("text").alias("present")).collect())
     return fit([bits for _, bits in rows], [lang for lang, _ in rows])
 
 

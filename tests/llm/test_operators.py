@@ -94,6 +94,14 @@ def test_language_without_letters(spark, odd):
     assert {(r.out.lang, r.out.score) for r in found} == {("und", 0.0)}
 
 
+def test_language_sample_is_bounded(spark, monkeypatch):
+    """Rows without an id, rows that share one, and equal rows."""
+    rows = [(None, f"the {i}", "en") for i in range(700)] + [(1, f"und {i}", "de") for i in range(700)] + [(2, "le", "fr")] * 700
+    monkeypatch.setattr(language, "fit", lambda present, languages: languages)
+    taken = language.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert {x: taken.count(x) for x in taken} == {"en": language.SAMPLE, "de": language.SAMPLE, "fr": 1}
+
+
 def test_language_held_out(spark, sf001):
     docs = {r.doc_id: r for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     held = [r for r in language.document_languages(spark, sf001).collect() if r.held_out]
