@@ -21,6 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -66,14 +67,15 @@ def hashed(keys: list[bytes]) -> np.ndarray:
 def seen_twice(docs: DataFrame, min_chars: int = MIN_CHARS, bits: int = FILTER_BITS) -> np.ndarray | None:
     """The words of a Bloom filter over all keys that at least two rows of ``docs`` hold."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         once, twice = Filter(np.zeros(bits // 32, np.uint32)), Filter(np.zeros(bits // 32, np.uint32))
         for batch in batches:
             keys = [key for _, found in document_keys(batch, min_chars) for key in found]
             hashes, counts = np.unique(hashed(keys), return_counts=True)
             twice.add(hashes[(counts > 1) | once.has(hashes)])
             once.add(hashes)
-        return np.hstack([f.words.reshape(SEGMENTS, -1) for f in (once, twice)])
+        # Joined piece by piece, so that a worker never holds a second copy of both.
+        yield from map(np.concatenate, zip(once.words.reshape(SEGMENTS, -1), twice.words.reshape(SEGMENTS, -1), strict=True))
 
     def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         half = len(a) // 2
@@ -85,13 +87,12 @@ def seen_twice(docs: DataFrame, min_chars: int = MIN_CHARS, bits: int = FILTER_B
     return None if merged is None else merged[:, merged.shape[1] // 2 :].ravel()
 
 
-def suspected(docs: DataFrame, twice: np.ndarray, min_chars: int = MIN_CHARS) -> DataFrame:
+def suspected(docs: DataFrame, twice: Broadcast, min_chars: int = MIN_CHARS) -> DataFrame:
     """The lines (doc_id, line) that the filter has seen twice, each once per row."""
-    shared = docs.sparkSession.sparkContext.broadcast(twice)
     schema = pa.schema([("doc_id", pa.int64()), ("line", pa.binary())])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Filter(shared.value)
+        known = Filter(twice.value)
         for batch in batches:
             rows, keys = [], []
             for row, found in document_keys(batch, min_chars):
@@ -139,12 +140,17 @@ def drop_repeated_lines(
     spark = docs.sparkSession
     twice = seen_twice(docs, min_chars)
     lines = spark.createDataFrame([], "doc_id bigint, line binary")
+    repeated = spark.createDataFrame([], "line binary, docs bigint, keeper bigint")
     if twice is not None:
         path = work_dir(spark, "repeated-lines")
-        suspected(docs, twice, min_chars).write.parquet(path)
-        lines = spark.read.parquet(path)
-    repeated = lines.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
-    repeated = repeated.where(F.col("docs") >= min_docs)
+        shared = spark.sparkContext.broadcast(twice)
+        suspected(docs, shared, min_chars).write.parquet(f"{path}/lines")
+        shared.destroy()
+        lines = spark.read.parquet(f"{path}/lines")
+        counted = lines.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
+        # Written before the join, so that Spark can split the rows of a very common line.
+        counted.where(F.col("docs") >= min_docs).write.parquet(f"{path}/repeated")
+        repeated = spark.read.parquet(f"{path}/repeated")
     key, gone = free_name(docs, "loser_id"), free_name(docs, "gone")
     drops = (
         lines.join(repeated, "line")

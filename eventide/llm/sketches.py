@@ -7,7 +7,7 @@ more than a few segments beside its own summary.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,20 +40,18 @@ class Filter:
 
 def summarize(
     rows: DataFrame,
-    build: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    build: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> np.ndarray | None:
     """Build a summary of ``rows`` in every task and merge them; None for an empty table.
 
-    ``build`` returns an array of unsigned 32-bit numbers with ``SEGMENTS`` rows; ``merge`` joins
-    two such rows. Small input partitions share a task, since each task sends a whole summary.
+    ``build`` gives ``SEGMENTS`` rows of unsigned 32-bit numbers; ``merge`` joins two such rows. Small input partitions share a task, since each task sends a whole summary.
     """
     tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = build(batches)
-        for segment in range(SEGMENTS):
-            columns = [pa.array([segment], pa.int32()), pa.array([summary[segment].tobytes()], pa.binary())]
+        for segment, state in enumerate(build(batches)):
+            columns = [pa.array([segment], pa.int32()), pa.array([state.tobytes()], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
