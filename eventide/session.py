@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: all times are UTC instants, and adaptive execution splits
-# skewed join partitions and coalesces small shuffle partitions at run time.
+# skewed join partitions and coalesces small shuffle partitions at run time. Rows go to Python in
+# batches small enough that long texts don't fill a worker's memory.
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
