@@ -25,9 +25,9 @@ class BatchLog:
         batch.write.parquet(target)
         fs.add_entry(spark, f"{self.root}/_batches", batch_id, target)
 
-    def all(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Every logged batch's rows."""
-        paths = [text for _, text in fs.entries(spark, f"{self.root}/_batches")]
+    def all(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+        """Every logged batch's rows, or those of the batches with an id under ``before``."""
+        paths = [text for n, text in fs.entries(spark, f"{self.root}/_batches") if before is None or n < before]
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
     def latest(self, spark: SparkSession, schema: str) -> DataFrame:
