@@ -58,12 +58,13 @@ def assign_chunks(
     chunk_on: Column,
     target_rows: int = DEFAULT_TARGET_ROWS,
     halo: int = 0,
+    nulls_last: bool = False,
 ) -> tuple[DataFrame, list[str]]:
     """Add ``__chunk`` (time chunk within the key) and return the grouping columns used.
 
     ``chunk_on`` is a numeric column that rises with the order (for example
     ``unix_micros(ts)``); null values form the first chunk, as ascending
-    order puts nulls first. With ``halo > 0`` rows lying
+    order puts nulls first, or the last one with ``nulls_last``. With ``halo > 0`` rows lying
     within ``halo`` before the end of their chunk are also copied into the next chunk with
     ``__ctx = true``, so range frames reaching back ``halo`` see every row they need.
     """
@@ -106,11 +107,12 @@ def assign_chunks(
     # At most rows / target_rows keys can be heavy (scaled estimates), so this side is small.
     joined = base.join(F.broadcast(heavy), on=keys, how="left")
     # Light keys form one chunk, LIGHT; a heavy key's rows without an order value come
-    # first (-1), then chunks 0 .. k-1 (rows outside the sampled span join the end chunks).
+    # first (-1) or last (k), the others in chunks 0 .. k-1 (rows outside the sampled span
+    # join the end chunks).
     spot = F.floor((F.col("__o") - F.col("__lo")) / F.col("__w"))
     chunk = (
         F.when(F.col("__w").isNull(), F.lit(LIGHT))
-        .when(F.col("__o").isNull(), F.lit(-1))
+        .when(F.col("__o").isNull(), F.col("__k") if nulls_last else F.lit(-1))
         .otherwise(F.least(F.greatest(spot, F.lit(0)), F.col("__k") - F.lit(1)))
         .cast("long")
     )
@@ -229,13 +231,15 @@ def running(
     chunk_on: Column,
     aggs: list[Run],
     target_rows: int = DEFAULT_TARGET_ROWS,
+    nulls_last: bool = False,
 ) -> DataFrame:
     """Add one column per ``Run``: its running value over the key's rows in ``order``.
 
     ``order`` columns are ascending (nulls first); ``chunk_on`` is numeric and rises with the
-    first of them. Ties in ``order`` are broken arbitrarily.
+    first of them, its nulls first or, with ``nulls_last``, last. Ties in ``order`` are broken
+    arbitrarily.
     """
-    chunked, keys = assign_chunks(df, by, chunk_on, target_rows)
+    chunked, keys = assign_chunks(df, by, chunk_on, target_rows, nulls_last=nulls_last)
     result = _stage(chunked, keys, order, aggs, 0)
     drop = ["__o", "__n", "__k", "__lo", "__w", "__chunk", "__ctx"]
     if not by:

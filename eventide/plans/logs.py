@@ -32,10 +32,9 @@ def word_count_running(spark: SparkSession, base: str, target_rows: int = DEFAUL
     order (time ascending with unknown times last, then position in the line)."""
     w = words(read_table(spark, base, "server_logs"))
     w = w.withColumn("__late", F.col("log_ts").isNull())
-    chunk = F.when(F.col("log_ts").isNull(), F.lit(9_000_000_000_000_000_000)).otherwise(F.col("log_ts"))
     out = running(
-        w, ["word"], [F.col("__late"), F.col("log_ts"), F.col("line_key"), F.col("pos")], chunk,
-        [Run("running_cnt", "count")], target_rows,
+        w, ["word"], [F.col("__late"), F.col("log_ts"), F.col("line_key"), F.col("pos")], F.col("log_ts"),
+        [Run("running_cnt", "count")], target_rows, nulls_last=True,
     )
     return out.select("word", "log_ts", F.col("running_cnt").cast("long").alias("running_cnt"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators.running import Run, running
+from eventide.operators.running import Run, assign_chunks, running
 
 
 def _rows(df, cols):
@@ -83,3 +83,15 @@ def test_rows_outside_the_sampled_span(spark, monkeypatch):
     out = running(df, ["k"], [F.col("t")], F.col("t"), [Run("n", "count")], target_rows=40)
     got = sorted((r.t if r.t is not None else -1, r.n) for r in out.collect())
     assert [n for _, n in got] == list(range(1, 603))
+
+
+def test_a_frequent_word_is_spread_over_chunks(spark):
+    """Rows without a time neither stretch the chunks nor come before the others."""
+    rows = [("a", None if i % 50 == 0 else i) for i in range(5000)]
+    words = spark.createDataFrame(rows, "word string, t bigint")
+    chunked, _ = assign_chunks(words, ["word"], F.col("t"), target_rows=500, nulls_last=True)
+    sizes = [r["count"] for r in chunked.groupBy("__chunk").count().collect()]
+    assert len(sizes) >= 10 and max(sizes) < 1000
+    order = [F.isnull("t"), F.col("t")]
+    counted = running(words, ["word"], order, F.col("t"), [Run("n", "count")], target_rows=500, nulls_last=True)
+    assert [r.t for r in counted.orderBy("n").collect()] == sorted((t for _, t in rows), key=lambda t: (t is None, t or 0))
