@@ -7,13 +7,15 @@ it is in good texts than in bad ones. On texts scaled this way and brought to le
 model with hinge loss is fitted by dual coordinate descent. A fifth of the sample is kept back to
 turn its output into a probability.
 
-The ratios count all judged documents. The linear model is fitted on at most ``SAMPLE`` documents
-of each label, chosen by a hash of id and text, equal rows once; each travels to the driver as
-eight kilobytes, whatever its length.
+The ratios are counted on at most ``COUNTED`` judged documents of each label, and the linear model
+is fitted on at most ``SAMPLE`` of these. They are chosen by a hash of their ids before any text is
+read, so texts are never shuffled. What travels to the driver is eight kilobytes for each document
+that the model is fitted on, whatever its length.
 
 Defined cases: null and empty texts have no n-gram and get the score of a text about which nothing
-is known. Judgements other than 0 and 1 are left out. Where all judged documents have one label,
-every text scores as that label; without any judgement every text scores 0.5.
+is known. Judgements other than 0 and 1 or without an id are left out, and repeated ones count once.
+Where all judged documents have one label, every text scores as that label; without any judgement
+every text scores 0.5.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from eventide.llm.sketches import SEGMENTS, summarize
 from eventide.sources.tables import read_table
 
 NGRAMS = 1 << 16
-SAMPLE = 2000
+COUNTED, SAMPLE = 10_000, 2000
 GOOD = 0.7
 COST, SWEEPS = 1.0, 30
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -82,25 +84,21 @@ class Model(NamedTuple):
     height: float
 
 
-def log_count_ratios(judged: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How much more usual each n-gram is in the texts with label 1 of ``judged`` (text, label),
-    and the number of texts by label."""
+def log_count_ratios(judged: DataFrame) -> np.ndarray:
+    """How much more usual each n-gram is in the texts with label 1 of ``judged`` (text, label)."""
 
     def build(batches) -> np.ndarray:
         counts = np.zeros((2, NGRAMS), np.uint32)
-        texts = np.zeros((2, SEGMENTS), np.uint32)
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
                 counts[label, ngrams(text.as_py())] += np.uint32(1)
-                texts[label] += np.uint32(1)
-        return np.hstack([*counts.reshape(2, SEGMENTS, -1), texts.T])
+        return np.hstack(counts.reshape(2, SEGMENTS, -1))
 
     merged = summarize(judged.select("text", "label"), build, np.add)
     if merged is None:
-        return np.zeros(NGRAMS), np.zeros(2)
-    half = NGRAMS // SEGMENTS
-    bad, good = (merged[:, at : at + half].ravel() + 1.0 for at in (0, half))
-    return np.log((good / good.sum()) / (bad / bad.sum())), merged[0, 2 * half :].astype(float)
+        return np.zeros(NGRAMS)
+    bad, good = (half.ravel() + 1.0 for half in np.split(merged, 2, axis=1))
+    return np.log((good / good.sum()) / (bad / bad.sum()))
 
 
 def scaled(found: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -158,27 +156,37 @@ def packed(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.binary())
 
 
-def train(judged: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit a model to ``judged`` (doc_id, text, label)."""
-    judged = judged.where("label in (0, 1)").select("text", F.col("label").cast("int"), F.xxhash64("doc_id", "text").alias("row"))
-    ratios, texts = log_count_ratios(judged)
-    if not texts.all():
-        known = texts.argmax() if texts.any() else 0.5
-        return Model(np.zeros(NGRAMS), ratios, 0.0, {0: -50.0, 1: 50.0, 0.5: 0.0}[known])
-    # Twice the sample passes by its hash, so that few rows are left to be ranked.
-    share = F.when(F.col("label") == 1, min(1.0, 2 * sample / texts[1])).otherwise(min(1.0, 2 * sample / texts[0]))
-    chosen = judged.where(F.pmod("row", F.lit(1 << 30)) / F.lit(1 << 30) < share).dropDuplicates(["label", "row"])
-    place = F.row_number().over(Window.partitionBy("label").orderBy("row"))
-    chosen = chosen.withColumn("place", place).where(F.col("place") <= sample)
+def chosen(labels: DataFrame, counts: dict[int, int], size: int) -> DataFrame:
+    """At most ``size`` of the judgements of each label: doc_id, label and ``place`` from 1."""
+    # Twice as many pass by their hash, so that few are left to be ranked.
+    row = F.xxhash64("doc_id", "label")
+    share = F.when(F.col("label") == 1, min(1.0, 2 * size / counts[1])).otherwise(min(1.0, 2 * size / counts[0]))
+    near = labels.where(F.pmod(row, F.lit(1 << 30)) / F.lit(1 << 30) < share).distinct()
+    return near.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(row))).where(F.col("place") <= size)
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit a model to those of ``docs`` (doc_id, text) that ``labels`` (doc_id, label) judges."""
+    labels = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int"))
+    counts = {0: 0, 1: 0} | {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    if not all(counts.values()):
+        height = 50.0 * ((counts[1] > 0) - (counts[0] > 0))
+        return Model(np.zeros(NGRAMS), np.zeros(NGRAMS), 0.0, height)
+    # Broadcast, since these are ``COUNTED`` ids of either label at most.
+    judged = docs.select("doc_id", "text").join(F.broadcast(chosen(labels, counts, COUNTED)), "doc_id")
+    ratios = log_count_ratios(judged)
     bits = F.arrow_udf(packed, "binary", F.ArrowUDFType.SCALAR)
-    found = chosen.select("row", "label", bits("text").alias("bits")).toArrow().sort_by([("row", "ascending"), ("label", "ascending")])
+    fitted = judged.where(F.col("place") <= SAMPLE).select("place", "label", bits("text").alias("bits"))
+    # One text for each id, however many rows repeat it.
+    fitted = fitted.groupBy("place", "label").agg(F.min("bits").alias("bits"))
+    found = fitted.toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
     labels = found["label"].to_numpy()
     rows = [np.flatnonzero(np.unpackbits(np.frombuffer(b.as_buffer(), np.uint8))) for b in found["bits"]]
     kept_back = np.arange(len(rows)) % 5 == 0 if len(rows) >= 50 else np.zeros(len(rows), bool)
     weights = descend([r for r, back in zip(rows, kept_back, strict=True) if not back], labels[~kept_back], ratios)
     outputs = np.array([weights[row] @ scaled(row, ratios) for row in rows])
     tried = kept_back if kept_back.any() else ~kept_back
-    return Model(weights, ratios, *curve(outputs[tried], labels[tried], texts / texts.sum()))
+    return Model(weights, ratios, *curve(outputs[tried], labels[tried], np.array([counts[0], counts[1]]) / sum(counts.values())))
 
 
 def judge(docs: DataFrame, model: Model, into: str = "quality") -> DataFrame:
@@ -200,6 +208,6 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = train(docs.where(~held_out).join(labels, "doc_id"))
+    model = train(docs, labels.where(~held_out))
     found = judge(docs, model, "score")
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

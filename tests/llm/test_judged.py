@@ -42,10 +42,10 @@ def test_accuracy_on_held_out_texts(spark, tables):
 def test_one_label_or_none(spark):
     schema = "doc_id bigint, text string, label int, score string"
     rows = spark.createDataFrame([(1, "good words", 1, "x"), (1, "good words", 1, "x"), (None, None, 1, None), (2, "odd", 7, "x")], schema)
-    scores = [r.found for r in judged.judge(rows, judged.train(rows), "found").collect()]
+    scores = [r.found for r in judged.judge(rows, judged.train(rows, rows), "found").collect()]
     assert len(scores) == 4 and min(scores) > 0.99
-    assert {r.found for r in judged.judge(rows, judged.train(rows.limit(0)), "found").collect()} == {0.5}
-    assert judged.judge(rows.limit(0), judged.train(rows)).count() == 0
+    assert {r.found for r in judged.judge(rows, judged.train(rows, rows.limit(0)), "found").collect()} == {0.5}
+    assert judged.judge(rows.limit(0), judged.train(rows, rows)).count() == 0
 
 
 def test_dual_descent_separates_and_keeps_its_bounds():
