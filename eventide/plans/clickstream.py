@@ -363,6 +363,27 @@ def behavior_category_enrich(spark: SparkSession, base: str) -> DataFrame:
     return joined.select(*MESSAGE_ID, "user_id", "item_id", "category_id", "parent_category_id")
 
 
+def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the visitors first seen on a day are active again each number of days later."""
+    rows = clicks(spark, base).where(F.col("ts").isNotNull())
+    days = rows.groupBy("user_id").agg(F.collect_set(F.to_date("ts")).alias("days"))
+    active = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("first_day", F.date_diff("day", "first_day").alias("days_after")).agg(F.count(F.lit(1)).alias("users"))
+    # Everyone is active on their first day, so no later day has more users.
+    return counts.withColumn("new_users", F.max("users").over(Window.partitionBy("first_day")))
+
+
+def clicks_without_retries(spark: SparkSession, base: str) -> DataFrame:
+    """Each click once, as it first arrived, with the number of messages that delivered it.
+    Producers send some clicks again under a new offset. A click without a time is never a retry."""
+    # One shuffle serves both steps: equal messages and retries share these columns.
+    messages = clicks(spark, base).repartition("user_id", "item_id", "ts").distinct()
+    own = [F.when(F.col("ts").isNull(), F.col(c)).alias(f"own_{c}") for c in MESSAGE_ID]
+    click = ["user_id", "item_id", "category_id", "behavior", "ts"]
+    grouped = messages.groupBy(*click, *own).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.count(F.lit(1)).alias("deliveries"))
+    return grouped.select(*click, *[f"first.{c}" for c in ARRIVAL_ORDER], "deliveries")
+
+
 # ---------------------------------------------------------------------------- reference SQL
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what some of the
 # jobs above return; tests compare the jobs with them.
@@ -518,3 +539,20 @@ WITH m AS (SELECT DISTINCT kafka_partition, kafka_offset, user_id, item_id, cate
 SELECT m.kafka_partition, m.kafka_offset, m.user_id, m.item_id, m.category_id, d.parent_category_id
 FROM m LEFT JOIN category_dim d ON m.category_id = d.sub_category_id
 """
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM behavior_log WHERE ts IS NOT NULL),
+f AS (SELECT user_id, min(day) AS first_day FROM a GROUP BY 1),
+n AS (SELECT first_day, count(*) AS new_users FROM f GROUP BY 1)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, count(*) AS users, any_value(new_users) AS new_users
+FROM a JOIN f USING (user_id) JOIN n USING (first_day) GROUP BY 1, 2
+"""
+
+CLICKS_WITHOUT_RETRIES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM behavior_log),
+r AS (SELECT *, row_number() OVER w AS nr, count(*) OVER (PARTITION BY user_id, item_id, category_id, behavior, ts,
+                CASE WHEN ts IS NULL THEN (kafka_partition, kafka_offset) END) AS deliveries
+      FROM m WINDOW w AS (PARTITION BY user_id, item_id, category_id, behavior, ts,
+                CASE WHEN ts IS NULL THEN (kafka_partition, kafka_offset) END ORDER BY proc_ts, kafka_partition, kafka_offset))
+SELECT user_id, item_id, category_id, behavior, ts, proc_ts, kafka_partition, kafka_offset, deliveries FROM r WHERE nr = 1
+"""
