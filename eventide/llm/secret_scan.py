@@ -6,7 +6,8 @@ base64 or hexadecimal text must decode to a private key whose nested lengths all
 signed token must open with a JSON header that names its algorithm. Base64 may be wrapped, with
 real line breaks or with escaped ones as in JSON and source strings.
 
-Defined cases: a null or empty text has no spans. Spans are in code points, end exclusive.
+Defined cases: a null or empty text has no spans. The time for a very long text grows in proportion
+to its length. Spans are in code points, end exclusive.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,34 +116,80 @@ def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
         for m in SIGNED.finditer(text):
             if is_signed_token(m[1], m[2]):
                 yield m.start(), m.end(), "token"
-    blocks = []
+    framed = []
     if "PRIVATE KEY-----" in text:
-        blocks = [m.span() for m in BLOCK.finditer(text) if is_private_key(from_base64(m[2]))]
-        yield from ((*span, "key") for span in blocks)
-    end = 0
+        framed = [m.span() for m in BLOCK.finditer(text) if is_private_key(from_base64(m[2]))]
+        yield from ((*span, "key") for span in framed)
+    passed, end, lines = 0, 0, None
     for m in ENCODED.finditer(text):
         start = m.start(1)
-        if start < end or any(a <= start < b for a, b in blocks):
+        while passed < len(framed) and framed[passed][1] <= start:
+            passed += 1
+        if start < end or (passed < len(framed) and framed[passed][0] <= start):
             continue
-        if HEX_TEXT.fullmatch(m[1]) and is_private_key(bytes.fromhex(m[1])):
-            ends = [m.end()]
+        if HEX_TEXT.fullmatch(m[1]):
+            found = m.end() if is_private_key(bytes.fromhex(m[1])) else None
+        elif KEY_STARTS.match(m[1]):
+            if lines is None or start not in lines.offsets:
+                lines = WrappedText(text, m)
+            found = lines.key_end(start)
         else:
-            ends = [e for e in line_ends(text, m) if is_private_key(from_base64(text[start:e]))]
-        if ends:
-            end = ends[0]
+            found = None
+        if found:
+            end = found
             yield start, end, "key"
 
 
-def line_ends(text: str, first: re.Match) -> list[int]:
-    """Where a key that starts with the base64 of ``first`` may end. All lines of wrapped text are
-    equally long except for a shorter last one, which may also be a word that follows the key."""
-    ends, width = [first.end()], len(first[1])
-    if KEY_STARTS.match(first[1]):
-        while text[ends[-1] - 1] != "=" and (line := NEXT_LINE.match(text, ends[-1])) and len(line[1]) <= width:
-            ends.append(line.end())
-            if len(line[1]) < width:
+class WrappedText:
+    """Consecutive lines of base64 from the match ``first`` on, read once however many of them look
+    like the start of a key. A key says how long it is, so it's found whatever follows it."""
+
+    def __init__(self, text: str, first: re.Match):
+        self.offsets: dict[int, int] = {}  # where a line starts in the text -> its place in the data
+        self.ends: dict[int, int] = {}  # where a line ends in the data -> its end in the text
+        parts, size, start, end = [], 0, first.start(1), first.end(1)
+        while True:
+            data = text[start:end].rstrip("=")
+            self.offsets[start] = size
+            size += len(data)
+            self.ends[size] = end
+            parts.append(data)
+            line = NEXT_LINE.match(text, end) if text[end - 1] != "=" else None
+            if not line:
                 break
-    return sorted({ends[0], *ends[-2:]}, reverse=True)
+            start, end = line.span(1)
+        self.data = "".join(parts)
+
+    def key_end(self, start: int) -> int | None:
+        """Where in the text the private key ends whose first line starts at ``start``, if there is one."""
+        first = self.offsets[start]
+
+        def read(at: int, size: int) -> bytes:
+            group = first + at // 3 * 4
+            return from_base64(self.data[group : group + (at % 3 + size + 2) // 3 * 4])[at % 3 : at % 3 + size]
+
+        last = first + -(-key_size(read, (len(self.data) - first) * 3 // 4) * 4 // 3)
+        end = self.ends.get(last) if last > first else None
+        return end if end and is_private_key(from_base64(self.data[first:last])) else None
+
+
+def key_size(read: Callable[[int, int], bytes], available: int) -> int:
+    """How many bytes a private key takes by its own lengths; 0 if it doesn't start like one.
+    ``read`` returns bytes by place and number."""
+    number = lambda at, size=4: int.from_bytes(read(at, size), "big")
+    if read(0, 1) == b"\x30":
+        width = max(number(1, 1) - 0x80, 0)
+        size = 2 + width + (number(2, width) if width else number(1, 1))
+        opening = read(2 + width, 3)
+        return size if opening[:1] == b"\x30" or opening in (b"\x02\x01\0", b"\x02\x01\x01") else 0
+    at = 15
+    for _ in range(3):  # cipher, key derivation, its options
+        at += 4 + number(at)
+    sections, at = number(at) + 1, at + 4  # the public keys and the private part
+    while sections and at < available:
+        at += 4 + number(at)
+        sections -= 1
+    return 0 if sections else at
 
 
 def spans_of(text: str | None) -> list[tuple[int, int, str]]:

@@ -166,6 +166,42 @@ def test_wrapped_keys():
     assert secret_scan.spans_of("\n".join(lines[:-1])) == []
 
 
+def test_keys_among_other_base64():
+    """The keys are made up. Each is found whatever base64 of the same width follows it."""
+    number = lambda n, size: b"\x02\x40" + bytes([n]) * 64 if size == 64 else b"\x02" + bytes([size]) + bytes([n]) * size
+    for size in range(30, 61):  # so that keys end at every place of a line
+        inner = b"\x02\x01\0" + b"".join(number(i, 64) for i in range(1, 7)) + number(9, size)
+        rsa = b"\x30\x82" + len(inner).to_bytes(2, "big") + inner
+        part = lambda data: len(data).to_bytes(4, "big") + data
+        ssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\1" + part(b"p" * 51) + part(b"s" * (100 + size))
+        for key in rsa, ssh:
+            coded = base64.b64encode(key).decode()
+            wrapped = "\n".join(coded[at : at + 64] for at in range(0, len(coded), 64))
+            more = "\n".join(["Q" * 64] * 5)
+            assert secret_scan.spans_of(f"{more}\n{wrapped}\n{more}") == [(325, 325 + len(wrapped), "key")]
+            assert secret_scan.spans_of(f"{wrapped}\n{wrapped}") == [(0, len(wrapped), "key"), (len(wrapped) + 1, 2 * len(wrapped) + 1, "key")]
+            assert secret_scan.spans_of(wrapped.rstrip("=") + "QQQQ") == []
+
+
+def test_time_for_long_base64_grows_with_its_length():
+    """Counts the characters decoded, which is what takes the time."""
+    def decoded(n_bytes: int) -> int:
+        coded, total = base64.b64encode(random.Random(3).randbytes(n_bytes)).decode(), 0
+        decode = secret_scan.from_base64
+
+        def counting(text):
+            nonlocal total
+            total += len(text)
+            return decode(text)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(secret_scan, "from_base64", counting)
+            assert secret_scan.spans_of("\n".join(coded[at : at + 76] for at in range(0, len(coded), 76))) == []
+        return total
+
+    assert decoded(4_000_000) < 4_000_000
+
+
 def test_near_duplicates(spark, odd):
     base = prose(9, 200).split()
     near, far = [*base[:100], "new", *base[101:]], [*base[:60], *prose(10, 140).split()]
