@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.columns import free_name
+from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -134,16 +135,26 @@ def accepted(docs: DataFrame, policy: str = "prose-2") -> DataFrame:
 
 
 def document_quality(spark: SparkSession, base: str, policy: str = "prose-2") -> DataFrame:
-    """Each document's measurements, failure bits and verdict."""
-    docs = ledger(read_table(spark, base, "documents").select("doc_id", "text"))
-    bits = F.col("ledger.fail_bits")
-    return docs.select(
+    """Each document's measurements, failure bits and verdict. For every rule of the policy that it
+    fails, ``failed_rules`` says how many documents fail the rule and how many fail it alone."""
+    path = work_dir(spark, "ledger")
+    ledger(read_table(spark, base, "documents").select("doc_id", "text")).select("doc_id", "ledger.*").write.parquet(path)
+    docs = spark.read.parquet(path)
+    bits = F.col("fail_bits")
+    failed = F.filter(F.array(*[F.when(bits.bitwiseAND(F.lit(mask_of(r))) != 0, F.lit(r)) for r in POLICIES[policy]]), F.isnotnull)
+    patterns = docs.select("fail_bits").distinct().select("fail_bits", F.explode(failed).alias("rule"))
+    effects = patterns.join(ablation(docs, policy), "rule").groupBy("fail_bits").agg(
+        F.sort_array(F.collect_list(F.struct("rule", "n_failed", "n_failed_alone"))).alias("failed_rules")
+    )
+    # There are at most two to the number of rules bit patterns, so they can go to every task.
+    return docs.join(F.broadcast(effects), "fail_bits", "left").select(
         "doc_id",
-        *[f"ledger.{m}" for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~passes(bits, "base")).alias("base_failed"),
         passes(bits, policy).alias("kept"),
-        "ledger.n_lines",
-        "ledger.n_capital_words",
-        bits.alias("fail_bits"),
+        "n_lines",
+        "n_capital_words",
+        "fail_bits",
         F.lit(policy).alias("policy"),
+        F.coalesce("failed_rules", F.array()).alias("failed_rules"),
     )

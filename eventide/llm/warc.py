@@ -22,7 +22,7 @@ from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
 BREAK = "\r\n"
-HTTP = BREAK.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "", ""])
+HTTP = BREAK.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "])
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -59,6 +59,8 @@ def headers(rows: DataFrame, captured_at: str, revisit_from: int = 0) -> DataFra
     target = F.coalesce(F.col("url").cast("string"), F.lit(""))
     for char in "\r\n\t ":
         target = F.replace(target, F.lit(char), F.lit(f"%{ord(char):02X}"))
+    # A revisit keeps the length of the payload that it doesn't carry.
+    http = F.concat(F.lit(HTTP), F.col("payload_bytes").cast("string"), F.lit(BREAK * 2))
     named = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.format_string("<urn:page:%s>", F.col("page_id")),
@@ -68,10 +70,10 @@ def headers(rows: DataFrame, captured_at: str, revisit_from: int = 0) -> DataFra
         "WARC-Refers-To": F.when(revisit, F.format_string("<urn:page:%s>", F.col("first_id"))),
         "WARC-Profile": F.when(revisit, F.lit(PROFILE)),
         "Content-Type": F.lit("application/http; msgtype=response"),
-        "Content-Length": (F.when(revisit, 0).otherwise(F.col("payload_bytes")) + len(HTTP)).cast("string"),
+        "Content-Length": (F.when(revisit, 0).otherwise(F.col("payload_bytes")) + F.length(http)).cast("string"),
     }
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in named.items()]
-    header = F.concat_ws(BREAK, F.lit("WARC/1.1"), *lines, F.lit(""), F.lit(HTTP))  # leaves out null lines
+    header = F.concat_ws(BREAK, F.lit("WARC/1.1"), *lines, F.lit(""), http)  # leaves out null lines
     return rows.select("page_id", header.alias("header"), "payload_sha256")
 
 
@@ -97,13 +99,13 @@ def field(header: Column, name: str) -> Column:
 
 
 def restore(spark: SparkSession, path: str) -> DataFrame:
-    """The original records (page_id, record), byte for byte. A revisit carries no payload."""
+    """The original records (page_id, record), byte for byte. A revisit carries no payload, so only
+    responses fetch theirs."""
     records = spark.read.parquet(f"{path}/records")
-    carried = F.when(field(F.col("header"), "WARC-Type") == "revisit", F.lit("")).otherwise(
-        F.decode("payload", "UTF-8")
-    )
-    return records.join(payloads(spark, path), "payload_sha256").select(
-        "page_id", F.concat("header", carried, F.lit(BREAK * 2)).alias("record")
+    revisit = field(F.col("header"), "WARC-Type") == "revisit"
+    responses = records.where(~revisit).join(payloads(spark, path), "payload_sha256")
+    return responses.select("page_id", F.concat("header", F.decode("payload", "UTF-8"), F.lit(BREAK * 2)).alias("record")).union(
+        records.where(revisit).select("page_id", F.concat("header", F.lit(BREAK * 2)))
     )
 
 
@@ -115,25 +117,17 @@ def export(restored: DataFrame, path: str) -> None:
 
 
 def page_archive(spark: SparkSession, base: str, captured_at: str = "2025-01-01T00:00:00Z") -> DataFrame:
-    """Archive every page, then read each record's type, reference and payload facts back from
-    the archive."""
+    """Archive every page, put the original records together again and read type, reference and
+    payload facts from them."""
     path = work_dir(spark, "warc")
     store(read_table(spark, base, "pages"), path, captured_at)
-    facts = payloads(spark, path).select(
-        "payload_sha256",
-        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        sha1_base32(F.col("payload")).alias("payload_digest"),
-    )
-    header = F.col("header")
-    refers_to = F.regexp_extract(field(header, "WARC-Refers-To"), r"<urn:page:(-?\d+)>", 1)
-    return (
-        spark.read.parquet(f"{path}/records")
-        .join(facts, "payload_sha256")
-        .select(
-            "page_id",
-            "payload_bytes",
-            "payload_digest",
-            field(header, "WARC-Type").alias("record_type"),
-            refers_to.try_cast("bigint").alias("refers_to"),
-        )
+    # A record's own fields, those of the answer it holds, and the payload are set apart by empty lines.
+    parts = F.split("record", BREAK * 2, 3)
+    own, answer = (F.concat(F.lit(BREAK), parts[n], F.lit(BREAK)) for n in (0, 1))
+    return restore(spark, path).select(
+        "page_id",
+        field(answer, "Content-Length").cast("bigint").alias("payload_bytes"),
+        F.substring_index(field(own, "WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+        field(own, "WARC-Type").alias("record_type"),
+        F.regexp_extract(field(own, "WARC-Refers-To"), r"<urn:page:(-?\d+)>", 1).try_cast("bigint").alias("refers_to"),
     )
