@@ -117,6 +117,60 @@ def test_licences(spark):
     assert found == {1: ("MIT", "notice"), 2: ("MIT", "a"), 3: ("Apache-2.0", "notice"), 4: (None, None), 5: ("MIT", "notice")}
 
 
+MIT_LICENSE = """MIT License
+
+Copyright (c) 2024 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+COPYING = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+
+                            Preamble
+
+  The GNU General Public License is a free, copyleft license for
+software and other kinds of works."""
+HEADER = """/* Reads files.
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful.
+ */
+int main() {{ return 0; }}"""
+
+
+def test_usual_licence_texts(spark):
+    """Licence files, headers in comments and tags, among them files with no licence of their own."""
+    files = {
+        "a/LICENSE": (MIT_LICENSE, "MIT", "notice"), "a/src/x.py": ("x = 1", "MIT", "a"), "b/COPYING": (COPYING, "GPL-3.0", "notice"),
+        "b/y.c": ("int y;", "GPL-3.0", "b"), "c/two.c": (HEADER.format(2), "GPL-2.0", "notice"), "c/three.c": (HEADER.format(3), "GPL-3.0", "notice"),
+        "c/tag.rs": ("// SPDX-License-Identifier: MIT\nfn main() {}", "MIT", "notice"), "c/LICENSE-APACHE": ("Licensed under the Apache License, Version 2.0", "Apache-2.0", "notice"),
+        "c/tag.c": ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0", "notice"), "d/talk.txt": ("They had a license to drive and a permit to fish.", None, None),
+        "d/long.txt": (f"{prose(4, 20_000)} license", None, None),
+    }
+    rows = [(n, path, text) for n, (path, (text, *_)) in enumerate(files.items())]
+    table = spark.createDataFrame([*rows, rows[0]], "doc_id bigint, path string, text string")
+    found = licenses.detect(table, licenses.builtin_templates(spark)).collect()
+    assert sorted((r.path, r.licence, r.origin) for r in found) == sorted((path, *want) for path, (_, *want) in files.items())
+    assert licenses.detect(table.limit(0), licenses.builtin_templates(spark)).count() == 0
+
+
 def test_url_rules(spark):
     cases = {
         "http://X.Example.org/es/1?q": ("x.example.org", "/es/1", "example.org/es/", "block"),
