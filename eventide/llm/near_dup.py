@@ -12,8 +12,9 @@ Comparisons grow in proportion to the documents, also in hot groups. Texts with
 collapsed first. In each band every document is compared with one leader, not with all others;
 documents still apart from their leader get others in the next rounds, until few new links are
 found. Bands that then still hold several classes are split by the rarest shingles of their
-documents, of which two similar texts share at least one. Where few documents share such a
-shingle, all are compared with each other. Where many do, they get leaders again.
+documents, of which two similar texts share at least one. All documents of different classes that
+share such a shingle are then compared, unless the weight left behind it rules out that they are
+similar. So no link between two classes is lost, however many documents share a band or a shingle.
 
 Document frequencies are counted for all documents in a table of fixed size by shingle hash. A
 common shingle stands out in it at any corpus size; rare ones share about the same weight.
@@ -58,8 +59,9 @@ CHUNK = 1 << 14
 FILTER_BITS = 1 << 26
 # Rounds with leaders go on while more than one in so many comparisons finds a link.
 WORTH = 100
-# Up to so many documents with a rare shingle are all compared with each other.
-FEW = 12
+# So many pairs are compared at once, which bounds the texts on their way. Links found among them
+# spare later pairs.
+PORTION = 500_000
 # Bounds on sums of weights give way by this much, more than their rounding errors.
 ROUNDING = 1 - 1e-5
 
@@ -184,11 +186,16 @@ def signatures(docs: DataFrame, rare: Broadcast) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, ", ".join(f"{name} bigint" for name in names))
 
 
+def nodes_of(texts: pa.Array) -> pa.Array:
+    """The node of each text; null for a text without words."""
+    return pa.array([node_of(words) if (words := words_of(t.as_py())) else None for t in texts], pa.int64())
+
+
 def with_node(docs: DataFrame, into: str) -> DataFrame:
     """``docs`` with the node of each text in a column ``into``; null for a text without words."""
 
     def name(texts: pa.Array) -> pa.Array:
-        return pa.array([node_of(words) if (words := words_of(t.as_py())) else None for t in texts], pa.int64())
+        return nodes_of(texts)
 
     return docs.withColumn(into, F.arrow_udf(name, "bigint", F.ArrowUDFType.SCALAR).asNondeterministic()(F.col("text")))
 
@@ -224,18 +231,20 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             nodes.add(mixed(batch["node"].to_numpy().astype(np.uint64)))
         return nodes.words.reshape(SEGMENTS, -1)
 
-    texts = with_node(docs.select("text"), "node").select("node", "text")
     merged = summarize(wanted, build, np.bitwise_or)
     if merged is None:
-        return texts.limit(0)
+        return docs.sparkSession.createDataFrame([], "node bigint, text string")
     shared = docs.sparkSession.sparkContext.broadcast(merged.ravel())
 
-    def look_up(nodes: pa.Array) -> pa.Array:
-        hashes = mixed(nodes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64))
-        return pa.array(Filter(shared.value).has(hashes))
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = nodes_of(batch["text"])
+            hashes = mixed(nodes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64))
+            named = pa.RecordBatch.from_arrays([nodes, batch["text"]], names=["node", "text"])
+            yield named.filter(pa.array(Filter(shared.value).has(hashes)))
 
-    maybe = F.arrow_udf(look_up, "boolean", F.ArrowUDFType.SCALAR)
-    found = written(texts.where(maybe("node")).dropDuplicates(["node"]).join(wanted, "node"), "texts")
+    maybe = docs.select("text").mapInArrow(pick, "node bigint, text string")
+    found = written(maybe.dropDuplicates(["node"]).join(wanted, "node"), "texts")
     shared.destroy()
     return found
 
@@ -311,12 +320,13 @@ def link(members: DataFrame, texts: DataFrame, rare: Broadcast, least: float) ->
                 return roots
 
     roots = follow(members, written(members.select("node", F.col("node").alias("root")).distinct(), "roots"))
-    split = split_bands(members, roots, texts, rare, least)
-    x, y = (split.where(F.col("n") <= FEW).select("key", F.struct("node", "root", "total").alias(name)) for name in "xy")
-    alike = f"x.node < y.node and x.root != y.root and least(x.total, y.total) >= {least * ROUNDING} * greatest(x.total, y.total)"
-    pairs = x.join(y, "key").where(alike).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    roots, _ = compare(pairs, roots)
-    return follow(split.where(F.col("n") > FEW), roots)
+    pairs = written(close_pairs(split_bands(members, roots, texts, rare, least), least), "close")
+    portions = -(-pairs.count() // PORTION)
+    for portion in range(portions):
+        chosen = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(portions)) == portion)
+        ends = chosen.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
+        roots, _ = compare(ends.where("root_a != root_b").select("a", "b"), roots)
+    return roots
 
 
 def led(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
@@ -344,13 +354,13 @@ def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def heads(texts: DataFrame, rare: Broadcast, least: float) -> DataFrame:
-    """The rarest shingles (key) of each text (node, text), as many as a similar text may lack, and
-    the weight ``total`` of all its shingles.
+    """The rarest shingles (key) of each text (node, text), as many as a similar text may lack, with
+    the weight ``rest`` of this and all commoner shingles and the weight ``total`` of all.
 
     All texts order their shingles alike. If the first one that two texts share comes later than
     this in either, too little is left behind it for a similarity of ``least``.
     """
-    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("total", pa.float32())])
+    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("rest", pa.float32()), ("total", pa.float32())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -359,15 +369,15 @@ def heads(texts: DataFrame, rare: Broadcast, least: float) -> DataFrame:
                 order = np.lexsort((found, -rare.value[(found % np.uint64(FREQUENCIES)).astype(np.int64)]))
                 rest = weights[order][::-1].cumsum()[::-1]
                 size = int((rest >= least * ROUNDING * rest[0]).sum())
-                columns = found[order[:size]].view(np.int64), np.full(size, node), np.full(size, rest[0], np.float32)
+                columns = found[order[:size]].view(np.int64), np.full(size, node), rest[:size].astype(np.float32), np.full(size, rest[0], np.float32)
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), schema=schema)
 
-    return texts.select("node", "text").mapInArrow(cut, "key bigint, node bigint, total float")
+    return texts.select("node", "text").mapInArrow(cut, "key bigint, node bigint, rest float, total float")
 
 
 def split_bands(members: DataFrame, roots: DataFrame, texts: DataFrame, rare: Broadcast, least: float) -> DataFrame:
-    """The nodes of bands that hold several classes by their rarest shingles: key, node, root, total
-    and the number ``n`` of nodes with that key. In a band of two the leader has met the other."""
+    """The nodes of bands that hold several classes by their rarest shingles: key, node, root, rest
+    and total. In a band of two the leader has met the other."""
     rows = members.where("n > 2").select("key", "node").join(roots, "node")
     several = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     nodes = rows.join(written(several.select("key"), "mixed-bands"), "key").select("node", "root").distinct()
@@ -375,6 +385,34 @@ def split_bands(members: DataFrame, roots: DataFrame, texts: DataFrame, rare: Br
     return shared_keys(rows, "split").join(nodes, "node")
 
 
+def close_pairs(split: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of nodes in different classes that share a key of ``split`` (key, node, root,
+    rest, total) and may be similar.
+
+    At the first key that two texts share, the lesser ``rest`` bounds the weight they have in common.
+    The lighter text must thus have nearly all its weight left there, which few texts have at a
+    common shingle. One side of each pair lies outside the largest class of the key, so a large group
+    of copies is not paired with itself.
+    """
+    sizes = split.groupBy("key", "root").agg(F.count("*").alias("size"))
+    largest = F.max(F.struct("size", "root")).alias("largest")
+    several = sizes.groupBy("key").agg(largest, F.count("*").alias("classes")).where("classes > 1")
+    several = written(several.select("key", F.col("largest.root").alias("main")), "several-classes")
+    rows = written(split.join(several, "key"), "apart-classes")
+    share = least / (1 + least) * ROUNDING
+    light, inside = F.col("rest") >= 2 * share * F.col("total"), F.col("root") == F.col("main")
+
+    def pairs(lighter: DataFrame, heavier: DataFrame) -> DataFrame:
+        x, y = (df.select("key", F.struct("node", "root", "rest", "total").alias(n)) for df, n in ((lighter, "x"), (heavier, "y")))
+        order = "(x.total < y.total or x.total = y.total and x.node < y.node)"
+        bound = f"least(x.rest, y.rest) >= {share} * (x.total + y.total)"
+        return x.join(y, "key").where(f"x.root != y.root and {order} and {bound}").select(
+            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+        )
+
+    return pairs(rows.where(light & ~inside), rows).union(pairs(rows.where(light & inside), rows.where(~inside))).distinct()
+
+
 def one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class, the one with the smallest doc_id; rows without an id
     come last. Rows without words all stay."""

@@ -284,6 +284,18 @@ def test_edited_copies_in_a_large_group(spark):
     assert found == {i: 0 if i < 140 else i for i, _ in texts}
 
 
+def test_pairs_that_share_only_common_passages(spark):
+    """Each passage is in a hundred texts, and only pairs of texts have nearly all of theirs in common."""
+    frame, passages, gap = prose(400, 130), [prose(500 + i, 12) for i in range(40)], prose(401, 4)
+    texts = []
+    for i in range(400):
+        chosen = random.Random(i // 2).sample(range(40), 11)
+        own = sorted(chosen[:10] if i % 2 else chosen[1:])
+        texts.append((i, f" {gap} ".join([frame, *(passages[k] for k in own)])))
+    found = {r.doc_id: r.class_id for r in near_dup.classes(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(400)}
+
+
 def test_one_row_of_each_class_stays(spark):
     """Rows repeated with their id or without one, and an id with two texts."""
     a, b, c, d = (prose(i, 100) for i in range(300, 304))
