@@ -1,27 +1,22 @@
 """Distinct visitors so far each day, kept current on a stream.
 
-Per (day, user) the state holds the earliest ten-minute label seen so far. A user's first
-row adds one new visitor at its label; a later-arriving row with an earlier label moves the
-visitor, emitted as -1 at the old label and +1 at the new one. Each micro-batch adds these
-changes, and the labels that hold rows, to a result table keyed by (day, label); the running
-sum over a day's labels is the visitor count.
+Per (day, user) the state holds the earliest ten-minute label seen so far. A micro-batch logs this
+label for each user it brings news of; a later-arriving row with an earlier label logs the user
+again. A user counts as a new visitor at the earliest logged label. The running sum over the
+labels of a day that hold rows is the visitor count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.session import work_dir
 from eventide.sinks.batches import BatchLog
 from eventide.sources.tables import read_stream
 
-CHANGES = "day date, time_str string, delta long"
-STATE = "first string"
+FIRSTS = "day date, user_id long, time_str string"
+LABELS = "day date, time_str string"
 
 
 def _labelled(stream: DataFrame) -> DataFrame:
@@ -32,29 +27,15 @@ def _labelled(stream: DataFrame) -> DataFrame:
     )
 
 
-def _first_seen(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    day, _user = key
-    earliest = min(pdf["time_str"].min() for pdf in rows)
-    old = state.get[0] if state.exists else None
-    if old is None:
-        state.update((earliest,))
-        yield pd.DataFrame({"day": [day], "time_str": [earliest], "delta": [1]})
-    elif earliest < old:
-        state.update((earliest,))
-        yield pd.DataFrame({"day": [day, day], "time_str": [old, earliest], "delta": [-1, 1]})
-
-
-def visitor_changes(stream: DataFrame) -> DataFrame:
-    """+1 / -1 changes of new visitors per (day, label) from first-seen state per user."""
-    rows = _labelled(stream)
-    return rows.groupBy("day", "user_id").applyInPandasWithState(
-        _first_seen, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+def first_labels(stream: DataFrame) -> DataFrame:
+    """The earliest label of each (day, user), kept in state as rows arrive."""
+    return _labelled(stream).groupBy("day", "user_id").agg(F.min("time_str").alias("time_str"))
 
 
-def visitors_from_changes(changes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Visitor counts per (day, label) from accumulated changes and the labels with rows."""
-    per_label = labels.distinct().join(changes.groupBy("day", "time_str").agg(F.sum("delta").alias("n")), ["day", "time_str"], "left")
+def visitors_from_firsts(firsts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Visitor counts per (day, label) from logged first labels of users and the labels with rows."""
+    new = firsts.groupBy("day", "user_id").agg(F.min("time_str").alias("time_str")).groupBy("day", "time_str").agg(F.count("*").alias("n"))
+    per_label = labels.distinct().join(new, ["day", "time_str"], "left")
     w = Window.partitionBy("day").orderBy("time_str").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_label.select("day", "time_str", F.sum(F.coalesce("n", F.lit(0))).over(w).cast("long").alias("uv"))
 
@@ -63,16 +44,13 @@ def cumulative_visitors_streamed(spark: SparkSession, base: str, max_files_per_t
     """The daily visitor counts maintained by a checkpointed stream over the click table."""
     root = work_dir(spark, "visitors")
     clicks = read_stream(spark, base, "behavior_log", max_files_per_trigger)
-    changes = visitor_changes(clicks).withColumn("kind", F.lit("change"))
-    labels = _labelled(clicks).select("day", "time_str").withColumn("delta", F.lit(0).cast("long")).withColumn("kind", F.lit("label"))
+    labels = _labelled(clicks).select("day", "time_str").dropDuplicates()
 
-    change_log, label_log = BatchLog(f"{root}/changes"), BatchLog(f"{root}/labels")
-    q1 = changes.writeStream.outputMode("update").foreachBatch(change_log).option(
-        "checkpointLocation", f"{root}/cp-changes").trigger(availableNow=True).start()
-    q2 = labels.dropDuplicates(["day", "time_str"]).writeStream.outputMode("append").foreachBatch(label_log).option(
+    first_log, label_log = BatchLog(f"{root}/firsts"), BatchLog(f"{root}/labels")
+    q1 = first_labels(clicks).writeStream.outputMode("update").foreachBatch(first_log).option(
+        "checkpointLocation", f"{root}/cp-firsts").trigger(availableNow=True).start()
+    q2 = labels.writeStream.outputMode("append").foreachBatch(label_log).option(
         "checkpointLocation", f"{root}/cp-labels").trigger(availableNow=True).start()
     q1.awaitTermination()
     q2.awaitTermination()
-    logged = change_log.all(spark, "day date, time_str string, delta long, kind string")
-    seen = label_log.all(spark, "day date, time_str string, delta long, kind string")
-    return visitors_from_changes(logged.select("day", "time_str", "delta"), seen.select("day", "time_str"))
+    return visitors_from_firsts(first_log.all(spark, FIRSTS), label_log.all(spark, LABELS))
