@@ -128,6 +128,7 @@ def datagen_random_orders(spark: SparkSession, base: str, seed: int = 7) -> Data
     )
 
 
+BATCH_BYTES = 256 << 20
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -142,10 +143,13 @@ PROGRESS_SCHEMA = T.StructType(
 
 def stream_progress_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Run the per-behavior count as a stream over the click table and read its status
-    and per-batch counters (rows in, rows out, state rows, batch time)."""
+    and per-batch counters (rows in, rows out, state rows, batch time).
+
+    A micro-batch takes files up to a size, not a number of them: each one commits all of the
+    state, which would cost a table of many small files far more time than its rows do."""
     root = work_dir(spark, "progress")
     counts = (
-        read_stream(spark, base, "behavior_log", max_files_per_trigger=1)
+        read_stream(spark, base, "behavior_log", max_bytes_per_trigger=BATCH_BYTES)
         .dropDuplicates(["kafka_partition", "kafka_offset"])
         .groupBy("behavior")
         .count()

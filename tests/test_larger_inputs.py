@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
+
+from eventide.plans import catalog
 from eventide.sources.tables import read_stream
 from eventide.streaming import visitors
 
 
+def in_small_files(source: str, target: str, table: str, files: int) -> str:
+    rows = pq.read_table(os.path.join(source, f"{table}.parquet"))
+    os.makedirs(os.path.join(target, f"{table}.parquet"))
+    step = -(-rows.num_rows // files)
+    for i in range(files):
+        pq.write_table(rows.slice(i * step, step), os.path.join(target, f"{table}.parquet", f"part-{i:02d}.parquet"))
+    return target
+
+
+def test_progress_takes_small_files_together(spark, sf001, tmp_path):
+    source = in_small_files(sf001, str(tmp_path), "behavior_log", 12)
+    rows = catalog.stream_progress_metrics(spark, source).collect()
+    total = pq.read_table(os.path.join(sf001, "behavior_log.parquet")).num_rows
+    assert sum(r.num_input_rows for r in rows) == total and len([r for r in rows if r.num_input_rows]) == 1
+
+
 def test_visitor_state_needs_no_python_call_per_user(spark, sf001):
     plan = visitors.first_labels(read_stream(spark, sf001, "behavior_log"))._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in plan and "Pandas" not in plan
