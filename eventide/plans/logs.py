@@ -32,8 +32,13 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
 def word_count_running(spark: SparkSession, base: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """The streaming word count's output: per occurrence, the word's count so far in log
     order (time ascending with unknown times last, then position in the line)."""
-    w = words(read_table(spark, base, "server_logs"))
-    w = w.withColumn("__late", F.col("log_ts").isNull())
+    return numbered(words(read_table(spark, base, "server_logs")), target_rows)
+
+
+def numbered(occurrences: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """The ``occurrences`` of words, each with the word's count so far in log order. A frequent
+    word is cut into stretches of time, so its occurrences never meet in one task."""
+    w = occurrences.withColumn("__late", F.col("log_ts").isNull())
     out = running(
         w, ["word"], [F.col("__late"), F.col("log_ts"), F.col("line_key"), F.col("pos")], F.col("log_ts"),
         [Run("running_cnt", "count")], target_rows, nulls_last=True,

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from eventide.plans import catalog
 from eventide.sources.tables import read_stream
 from eventide.streaming import visitors
+from eventide.streaming.words import RunningWordCounts
 
 
 def in_small_files(source: str, target: str, table: str, files: int) -> str:
@@ -31,3 +32,15 @@ def test_visitor_state_needs_no_python_call_per_user(spark, sf001):
     plan = visitors.first_labels(read_stream(spark, sf001, "behavior_log"))._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in plan and "Pandas" not in plan
     assert visitors.cumulative_visitors_streamed(spark, sf001).count() > 0
+
+
+def test_frequent_word_is_counted_in_stretches(spark, tmp_path):
+    """A replayed batch adds nothing, and a word of many stretches keeps one count across batches."""
+    lines = "log_timestamp bigint, ip string, message string"
+    counts = RunningWordCounts(str(tmp_path / "counts"), target_rows=50)
+    for batch, start in ((0, 0), (1, 1000), (1, 1000)):
+        counts(spark.createDataFrame([(start + i, "a", "up up down") for i in range(300)], lines), batch)
+    rows = counts.out.all(spark, "word string, log_ts long, running_cnt long").collect()
+    ups = sorted((r.running_cnt, r.log_ts) for r in rows if r.word == "up")
+    assert ups == [(i + 1, i // 2 if i < 600 else 1000 + (i - 600) // 2) for i in range(1200)]
+    assert sorted(r.running_cnt for r in rows if r.word == "down") == list(range(1, 601))
