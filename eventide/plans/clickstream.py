@@ -12,6 +12,7 @@ from eventide.operators.running import DEFAULT_TARGET_ROWS, Run, running
 from eventide.sources.tables import ARRIVAL_ORDER, MESSAGE_ID, distinct_messages, exactly, read_table
 
 HOUR = 3600
+SLICE = 600
 
 # Top-level category names by parent_category_id; every other parent, a missing parent and a
 # category absent from the dimension are "other".
@@ -180,14 +181,24 @@ def top_item_per_hour(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sliding_item_views(spark: SparkSession, base: str) -> DataFrame:
-    """Views per item in one-hour windows sliding every ten minutes."""
+    """Views per item in one-hour windows sliding every ten minutes.
+
+    Views are counted per ten-minute slice first. Each window then comes from its first slice with
+    views, which sees the counts of the slices after it, so no view is copied into six windows."""
     views = distinct_messages(
         clicks(spark, base).where(exactly("behavior", "pv") & F.col("ts").isNotNull()), "item_id", "ts"
     )
-    return (
-        views.groupBy("item_id", F.window("ts", "1 hour", "10 minutes").alias("w"))
-        .agg(F.count(F.lit(1)).alias("views"))
-        .select("item_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views")
+    slices = views.groupBy("item_id", F.unix_seconds(window_start("ts", SLICE)).alias("slice")).agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("item_id").orderBy("slice")
+    following = F.collect_list(F.struct("slice", "n")).over(order.rangeBetween(0, HOUR - SLICE))
+    first_start = F.greatest(F.col("slice") - (HOUR - SLICE), F.lag("slice").over(order) + SLICE)
+    starts = slices.select("item_id", following.alias("following"), F.sequence(first_start, "slice", F.lit(SLICE).cast("long")).alias("starts"))
+    inside = F.filter("following", lambda x: x["slice"] < F.col("start") + HOUR)
+    return starts.select("item_id", "following", F.explode("starts").alias("start")).select(
+        "item_id",
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + HOUR).alias("window_end"),
+        F.aggregate(inside, F.lit(0).cast("long"), lambda total, x: total + x["n"]).alias("views"),
     )
 
 

@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from eventide.plans import catalog
+from eventide.plans import catalog, clickstream
 from eventide.sources.tables import read_stream
 from eventide.streaming import visitors
 from eventide.streaming.words import RunningWordCounts
@@ -44,3 +44,8 @@ def test_frequent_word_is_counted_in_stretches(spark, tmp_path):
     ups = sorted((r.running_cnt, r.log_ts) for r in rows if r.word == "up")
     assert ups == [(i + 1, i // 2 if i < 600 else 1000 + (i - 600) // 2) for i in range(1200)]
     assert sorted(r.running_cnt for r in rows if r.word == "down") == list(range(1, 601))
+
+
+def test_sliding_windows_copy_no_views(spark, sf001):
+    plan = clickstream.sliding_item_views(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
