@@ -55,6 +55,10 @@ LEAST_RARE = 0.97
 FREQUENCIES = 1 << 20
 DRAWS = 1 << 14
 CHUNK = 1 << 14
+# The table that orders shingles is larger, so that fewer rare ones share a place with others.
+ORDER = 1 << 22
+# Bits of a parity sketch, in 64-bit words.
+PARITIES = 8
 # Bits of the filter of wanted nodes: 8 MiB. It keeps some ten million nodes apart.
 FILTER_BITS = 1 << 26
 # Rounds with leaders go on while more than one in so many comparisons finds a link.
@@ -94,24 +98,31 @@ def shingles(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(mixed(runs), return_counts=True)
 
 
-def rarity(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency by shingle hash, from all rows of ``docs``."""
+def frequencies(texts: DataFrame, size: int) -> tuple[int, np.ndarray] | None:
+    """The number of rows of ``texts`` and in how many of them each shingle occurs, in a table of
+    ``size`` by shingle hash; None for no rows."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(FREQUENCIES + SEGMENTS, np.uint32)
+        counts = np.zeros(size + SEGMENTS, np.uint32)
         for batch in batches:
             for text in batch["text"]:
                 found = shingles(words_of(text.as_py()))[0]
-                np.add.at(counts, (found % np.uint64(FREQUENCIES)).astype(np.int64), np.uint32(1))
-            counts[FREQUENCIES] += len(batch)
-        # Each segment ends with one more entry; the first one holds the number of documents.
-        return np.hstack([counts[:FREQUENCIES].reshape(SEGMENTS, -1), counts[FREQUENCIES:, None]])
+                np.add.at(counts, (found % np.uint64(size)).astype(np.int64), np.uint32(1))
+            counts[size] += len(batch)
+        # Each segment ends with one more entry; the first one holds the number of rows.
+        return np.hstack([counts[:size].reshape(SEGMENTS, -1), counts[size:, None]])
 
-    merged = summarize(docs.select("text"), build, np.add)
-    if merged is None:
+    merged = summarize(texts.select("text"), build, np.add)
+    return None if merged is None else (int(merged[0, -1]), merged[:, :-1].ravel())
+
+
+def rarity(docs: DataFrame) -> np.ndarray:
+    """The inverse document frequency by shingle hash, from all rows of ``docs``."""
+    counted = frequencies(docs, FREQUENCIES)
+    if counted is None:
         return np.ones(FREQUENCIES, np.float32)
-    total = max(1, int(merged[0, -1]))
-    found = np.log1p(total / np.maximum(merged[:, :-1].ravel(), 1)).astype(np.float32)
+    total, counts = counted
+    found = np.log1p(max(1, total) / np.maximum(counts, 1)).astype(np.float32)
     return np.maximum(found, LEAST_RARE * found.max())
 
 
@@ -314,13 +325,15 @@ def link(members: DataFrame, texts: DataFrame, rare: Broadcast, least: float) ->
         # The text that others were copied from shares more keys with them than they do among each other.
         central = members.groupBy("node").agg(F.sum("n").alias("shared"))
         members = written(members.select("key", "node").join(central, "node"), "central")
+        # When leaders find few more links, all pairs that are left in mixed bands are compared below.
         for turn in count():
             roots, worth = compare(led(members, roots, turn), roots)
             if not worth:
                 return roots
 
     roots = follow(members, written(members.select("node", F.col("node").alias("root")).distinct(), "roots"))
-    pairs = written(close_pairs(split_bands(members, roots, texts, rare, least), least), "close")
+    lightest = float(rare.value.min())
+    pairs = written(close_pairs(*split_bands(members, roots, texts, rare, least), lightest, least), "close")
     portions = -(-pairs.count() // PORTION)
     for portion in range(portions):
         chosen = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(portions)) == portion)
@@ -353,12 +366,13 @@ def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     return written(roots, "roots")
 
 
-def heads(texts: DataFrame, rare: Broadcast, least: float) -> DataFrame:
+def heads(texts: DataFrame, common: Broadcast, rare: Broadcast, least: float) -> DataFrame:
     """The rarest shingles (key) of each text (node, text), as many as a similar text may lack, with
     the weight ``rest`` of this and all commoner shingles and the weight ``total`` of all.
 
-    All texts order their shingles alike. If the first one that two texts share comes later than
-    this in either, too little is left behind it for a similarity of ``least``.
+    All texts order their shingles alike, by how many of the texts have them (``common``, by hash).
+    If the first one that two texts share comes later than this in either, too little is left behind
+    it for a similarity of ``least``. The weights can't give this order: most of them are equal.
     """
     schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("rest", pa.float32()), ("total", pa.float32())])
 
@@ -366,7 +380,7 @@ def heads(texts: DataFrame, rare: Broadcast, least: float) -> DataFrame:
         for batch in batches:
             for node, text in zip(batch["node"].to_pylist(), batch["text"], strict=True):
                 found, weights = weighted(words_of(text.as_py()), rare.value)
-                order = np.lexsort((found, -rare.value[(found % np.uint64(FREQUENCIES)).astype(np.int64)]))
+                order = np.lexsort((found, common.value[(found % np.uint64(ORDER)).astype(np.int64)]))
                 rest = weights[order][::-1].cumsum()[::-1]
                 size = int((rest >= least * ROUNDING * rest[0]).sum())
                 columns = found[order[:size]].view(np.int64), np.full(size, node), rest[:size].astype(np.float32), np.full(size, rest[0], np.float32)
@@ -375,38 +389,74 @@ def heads(texts: DataFrame, rare: Broadcast, least: float) -> DataFrame:
     return texts.select("node", "text").mapInArrow(cut, "key bigint, node bigint, rest float, total float")
 
 
-def split_bands(members: DataFrame, roots: DataFrame, texts: DataFrame, rare: Broadcast, least: float) -> DataFrame:
+def parity(words: list[bytes]) -> np.ndarray:
+    """For each of some groups of shingles, whether the text has an odd number of them.
+
+    Every bit in which two texts differ stands for a shingle at least that only one of them has.
+    """
+    found, counts = shingles(words)
+    nth = np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+    group = mixed(np.repeat(found, counts) + nth.astype(np.uint64) * _ODD[2]) % np.uint64(64 * PARITIES)
+    odd = np.bincount(group.astype(np.int64), minlength=64 * PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def parities(texts: DataFrame) -> DataFrame:
+    """The parity sketch of each text (node, text): rows (node, odd0, odd1, ...)."""
+    names = ["node", *[f"odd{i}" for i in range(PARITIES)]]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = np.array([parity(words_of(text.as_py())) for text in batch["text"]], np.int64).reshape(-1, PARITIES).T
+            yield pa.RecordBatch.from_arrays([batch["node"], *map(pa.array, table)], names=names)
+
+    return texts.select("node", "text").mapInArrow(sketch, ", ".join(f"{name} bigint" for name in names))
+
+
+def split_bands(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, rare: Broadcast, least: float
+) -> tuple[DataFrame, DataFrame]:
     """The nodes of bands that hold several classes by their rarest shingles: key, node, root, rest
-    and total. In a band of two the leader has met the other."""
+    and total; and the parity sketches of these nodes. In a band of two the leader has met the other."""
     rows = members.where("n > 2").select("key", "node").join(roots, "node")
     several = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     nodes = rows.join(written(several.select("key"), "mixed-bands"), "key").select("node", "root").distinct()
-    rows = written(heads(texts.join(nodes, "node"), rare, least), "heads")
-    return shared_keys(rows, "split").join(nodes, "node")
+    nodes = written(nodes, "apart-nodes")
+    texts = written(texts.join(nodes, "node").select("node", "text"), "apart-texts")
+    counted = frequencies(texts, ORDER)
+    common = texts.sparkSession.sparkContext.broadcast(np.zeros(ORDER, np.uint32) if counted is None else counted[1])
+    rows = written(heads(texts, common, rare, least), "heads")
+    common.destroy()
+    return shared_keys(rows, "split").join(nodes, "node"), written(parities(texts), "parities")
 
 
-def close_pairs(split: DataFrame, least: float) -> DataFrame:
+def close_pairs(split: DataFrame, sketches: DataFrame, lightest: float, least: float) -> DataFrame:
     """All pairs (a, b) of nodes in different classes that share a key of ``split`` (key, node, root,
     rest, total) and may be similar.
 
     At the first key that two texts share, the lesser ``rest`` bounds the weight they have in common.
     The lighter text must thus have nearly all its weight left there, which few texts have at a
     common shingle. One side of each pair lies outside the largest class of the key, so a large group
-    of copies is not paired with itself.
+    of copies is not paired with itself. The parity ``sketches`` rule out pairs that differ in too many
+    shingles, each of which weighs ``lightest`` or more: most of those of a large group of copies with
+    texts that are a little too far from it.
     """
     sizes = split.groupBy("key", "root").agg(F.count("*").alias("size"))
     largest = F.max(F.struct("size", "root")).alias("largest")
     several = sizes.groupBy("key").agg(largest, F.count("*").alias("classes")).where("classes > 1")
     several = written(several.select("key", F.col("largest.root").alias("main")), "several-classes")
-    rows = written(split.join(several, "key"), "apart-classes")
+    rows = written(split.join(several, "key").join(sketches, "node"), "apart-classes")
     share = least / (1 + least) * ROUNDING
     light, inside = F.col("rest") >= 2 * share * F.col("total"), F.col("root") == F.col("main")
 
     def pairs(lighter: DataFrame, heavier: DataFrame) -> DataFrame:
-        x, y = (df.select("key", F.struct("node", "root", "rest", "total").alias(n)) for df, n in ((lighter, "x"), (heavier, "y")))
+        columns = ["node", "root", "rest", "total", *[f"odd{i}" for i in range(PARITIES)]]
+        x, y = (df.select("key", F.struct(*columns).alias(n)) for df, n in ((lighter, "x"), (heavier, "y")))
         order = "(x.total < y.total or x.total = y.total and x.node < y.node)"
         bound = f"least(x.rest, y.rest) >= {share} * (x.total + y.total)"
-        return x.join(y, "key").where(f"x.root != y.root and {order} and {bound}").select(
+        differ = " + ".join(f"bit_count(x.odd{i} ^ y.odd{i})" for i in range(PARITIES))
+        few = f"({differ}) * {lightest * ROUNDING} <= {(1 - least) / (1 + least)} * (x.total + y.total)"
+        return x.join(y, "key").where(f"x.root != y.root and {order} and {bound} and {few}").select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
         )
 

@@ -296,6 +296,28 @@ def test_pairs_that_share_only_common_passages(spark):
     assert found == {i: i - i % 2 for i in range(400)}
 
 
+def test_only_close_pairs_of_a_crowded_band_are_compared(spark):
+    """Texts around one frame, and copies of a text that are edited a little or a little too much."""
+    frame, original = prose(600, 120), prose(601, 150).split()
+    texts = {i: f"{frame} {prose(700 + i, 60)}" for i in range(200)}
+    for i in range(200, 300):
+        words, pick = list(original), random.Random(i)
+        for at in pick.sample(range(0, 150, 6), 1 if i < 280 else 5 if i < 299 else 2):
+            words[at] = f"new{i}"
+        texts[i] = " ".join(words)
+    rare = spark.sparkContext.broadcast(near_dup.rarity(documents(spark, texts.items())))
+    members = spark.createDataFrame([(0, i, 300) for i in texts], "key bigint, node bigint, n bigint")
+    roots = spark.createDataFrame([(i, 200 if 200 <= i < 280 else i) for i in texts], "node bigint, root bigint")
+    rows = spark.createDataFrame(list(texts.items()), "node bigint, text string")
+    split = near_dup.split_bands(members, roots, rows, rare, 0.8)
+    found = {(r.a, r.b) for r in near_dup.close_pairs(*split, float(rare.value.min()), 0.8).collect()}
+    sets = {i: near_dup.weighted(near_dup.words_of(text), rare.value) for i, text in texts.items()}
+    apart = [(a, b) for a in texts for b in range(max(a + 1, 280), 300)]
+    similar = {(a, b) for a, b in apart if near_dup.similarity(sets[a], sets[b]) >= 0.8}
+    assert similar and similar <= found
+    assert len(found) < 200
+
+
 def test_one_row_of_each_class_stays(spark):
     """Rows repeated with their id or without one, and an id with two texts."""
     a, b, c, d = (prose(i, 100) for i in range(300, 304))
